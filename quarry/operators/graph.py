@@ -4,8 +4,8 @@ Edges are hash-partitioned by source once and cached; each iteration joins the
 rank vector (partitioned the same way) to them, so only the per-destination
 contributions shuffle.  Dangling nodes spread their rank uniformly, the
 teleport is uniform, and the loop stops when the L1 change falls below the
-tolerance.  Lineage is cut every few iterations with ``checkpoint()`` into the
-session's checkpoint folder.
+tolerance.  The rank vector (one row per node) is checkpointed into the
+session's checkpoint folder every iteration to cut its lineage.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ def pagerank(
     edges: DataFrame,
     nodes: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
+    tol: float = 1e-9,
     max_iter: int = 200,
-    checkpoint_every: int = 10,
 ) -> DataFrame:
     """``edges``: src, dst, w (weight > 0); ``nodes``: node.  Returns node, rank."""
     spark = edges.sparkSession
@@ -46,28 +45,31 @@ def pagerank(
     ).repartition(parts, "node").persist(StorageLevel.MEMORY_AND_DISK)
 
     ranks = base.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
+    dangling = ranks.where(~F.col("has_out")).count() / n
     for i in range(1, max_iter + 1):
-        dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = norm.join(ranks.select("node", "rank"), "node").groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("rank") * F.col("share")).alias("inflow")
         )
-        new = base.join(contrib, "node", "left").select(
-            "node",
-            "has_out",
-            (
-                F.lit((1 - damping) / n)
-                + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + dangling / F.lit(float(n)))
-            ).alias("rank"),
+        teleport = (1 - damping) / n + damping * dangling / n
+        new = (
+            base.join(contrib, "node", "left")
+            .join(ranks.select("node", F.col("rank").alias("old")), "node")
+            .select(
+                "node",
+                "has_out",
+                (F.lit(teleport) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
+                "old",
+            )
         )
-        if i % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
-        else:
-            new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        delta = new.join(ranks.select("node", F.col("rank").alias("old")), "node").agg(
-            F.sum(F.abs(F.col("rank") - F.col("old")))
-        ).first()[0]
-        ranks.unpersist()
-        ranks = new
+        # The rank vector feeds the next iteration twice; cutting its lineage
+        # keeps the plan from doubling per iteration.
+        new = new.checkpoint(eager=True)
+        # One small action per iteration: the L1 change and the next dangling mass.
+        delta, dangling = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))),
+            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)),
+        ).first()
+        ranks = new.drop("old")
         if delta is not None and delta < tol:
             break
     return ranks.select("node", "rank")

@@ -52,22 +52,18 @@ def document_key(
     return keyed.select("source", "id", "_index", "_type", "_id")
 
 
-def polled_documents(polls: DataFrame, index: str, doc_type: str) -> DataFrame:
-    """Poll rows as documents ``_id = id`` text, with their poll minute."""
-    rows = P.with_poll_minute(polls).drop("polled_at")
-    return rows.select(
-        F.lit(index).alias("_index"), F.lit(doc_type).alias("_type"), F.col("id").cast("string").alias("_id"), "*"
+def poll_documents(versions: DataFrame, index: str, doc_type: str) -> DataFrame:
+    """Poll versions as documents addressed by ``_id = id`` as decimal text."""
+    return versions.select(
+        F.lit(index).alias("_index"), F.lit(doc_type).alias("_type"), F.col("id").cast("string").alias("_id"),
+        "id", *P.payload_columns(versions), *(["poll_minute"] if "poll_minute" in versions.columns else []),
     )
 
 
 def document_upsert(spark: SparkSession, tables_dir: str, index: str = "records-v2", doc_type: str = "record") -> DataFrame:
     """The document table after applying every poll; the latest poll wins."""
     existing = D.distinct_documents(_docs(spark, tables_dir).drop("indexed_at"))
-    versions = P.versions(_polls(spark, tables_dir))
-    batch = versions.select(
-        F.lit(index).alias("_index"), F.lit(doc_type).alias("_type"), F.col("id").cast("string").alias("_id"),
-        *[c for c in versions.columns],
-    )
+    batch = poll_documents(P.versions(_polls(spark, tables_dir)), index, doc_type)
     return D.upsert(existing, batch, batch_order=F.col("poll_minute")).drop("poll_minute")
 
 
