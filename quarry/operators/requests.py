@@ -253,10 +253,13 @@ def late_lines(log: DataFrame, minutes: int = 10) -> DataFrame:
 
 
 def file_positions(log: DataFrame) -> DataFrame:
-    """Per file: lines read, last line offset, next byte position to read."""
+    """Per file: lines read, last line offset, next byte position to read.
+
+    ``host`` is the host most lines of the file name (smallest on ties), so a
+    stray mislabelled delivery does not decide it."""
     lines = first_deliveries(log)
     per_file = lines.groupBy("path").agg(
-        F.first("host").alias("host"),
+        F.mode("host", deterministic=True).alias("host"),
         F.count(F.lit(1)).alias("lines"),
         F.max("byte_offset").alias("last_offset"),
         F.max_by(F.octet_length("message"), "byte_offset").alias("last_len"),
