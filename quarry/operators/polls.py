@@ -31,7 +31,11 @@ def payload_columns(df: DataFrame) -> list[str]:
 def versions(raw: DataFrame) -> DataFrame:
     """One row per (poll_minute, id): the standing row of that id in the poll."""
     cols = payload_columns(raw)
-    pick = F.min(F.struct(F.col("title").isNull().alias("_tn"), *[F.col(c) for c in cols])).alias("v")
+    rest = [c for c in cols if c != "title"]
+    # Smallest title first (NULL titles last), then the other columns.
+    pick = F.min(
+        F.struct(F.col("title").isNull().alias("_tn"), F.col("title"), *[F.col(c) for c in rest])
+    ).alias("v")
     grouped = with_poll_minute(raw).groupBy("poll_minute", "id").agg(pick)
     return grouped.select("poll_minute", "id", *[F.col(f"v.{c}").alias(c) for c in cols])
 
