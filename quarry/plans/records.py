@@ -56,7 +56,7 @@ def poll_documents(versions: DataFrame, index: str, doc_type: str) -> DataFrame:
     """Poll versions as documents addressed by ``_id = id`` as decimal text."""
     return versions.select(
         F.lit(index).alias("_index"), F.lit(doc_type).alias("_type"), F.col("id").cast("string").alias("_id"),
-        "id", *P.payload_columns(versions), *(["poll_minute"] if "poll_minute" in versions.columns else []),
+        "id", *P.payload_columns(versions), *[c for c in ("poll_minute", "poll_no") if c in versions.columns],
     )
 
 
@@ -83,10 +83,7 @@ def incremental_sync(spark: SparkSession, tables_dir: str, index: str = "records
     )
     v = P.numbered_versions(raw).join(marks, "poll_no", "left")
     sent = v.where((F.col("poll_no") == 1) | (F.col("updated_at") > F.col("mark")))
-    batch = sent.select(
-        F.lit(index).alias("_index"), F.lit(doc_type).alias("_type"), F.col("id").cast("string").alias("_id"),
-        *P.payload_columns(raw), "poll_no",
-    )
+    batch = poll_documents(sent.drop("poll_minute"), index, doc_type)
     existing = D.distinct_documents(_docs(spark, tables_dir).drop("indexed_at"))
     return D.upsert(existing, batch, batch_order=F.col("poll_no")).drop("poll_no")
 
