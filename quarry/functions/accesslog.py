@@ -55,7 +55,15 @@ def expand(pattern: str, grammar: dict[str, str] = GRAMMAR) -> tuple[str, list[s
     return _REF.sub(sub, pattern), names
 
 
-ACCESS_LOG_REGEX, _NAMES = expand(ACCESS_LOG)
+# The compiled pattern adds two lookaheads implied by the grammar (an IPv6
+# address holds a ':' before its first other character, an IPv4 address starts
+# with one to three digits and a '.'); they change no match but let the
+# unanchored search reject most start positions at once.
+_GUARDED = dict(
+    GRAMMAR,
+    IP=r"(?<![0-9A-Fa-f:])(?=[0-9A-Fa-f:.]*:)%{IPV6}|(?<![0-9])(?=[0-9]{1,3}\.)%{IPV4}(?![0-9])",
+)
+ACCESS_LOG_REGEX, _NAMES = expand(ACCESS_LOG, _GUARDED)
 assert tuple(_NAMES) == FIELDS
 
 _SEP = "\u001f"

@@ -42,9 +42,13 @@ def first_deliveries(log: DataFrame) -> DataFrame:
 
 
 def with_captures(lines: DataFrame, message: str = "message") -> DataFrame:
-    """Add the five capture columns (NULL for an unmatched line)."""
-    parsed = lines.withColumn("_cap", L.parse_access_log(F.col(message)))
-    return parsed.select("*", *[F.col(f"_cap.{f}").alias(f) for f in L.FIELDS]).drop("_cap")
+    """Add the five capture columns (NULL for an unmatched line).
+
+    The captures come out of a generator (``inline`` of a one-element array),
+    which keeps the optimizer from copying the pattern match into filters or
+    other consumers: the line is matched exactly once.
+    """
+    return lines.select("*", F.inline(F.array(L.parse_access_log(F.col(message)))))
 
 
 def requests(log: DataFrame) -> DataFrame:

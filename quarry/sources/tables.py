@@ -6,5 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``tables_dir``; columns are pruned by the plan."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` from ``tables_dir``; columns are pruned by the plan.
+
+    A large table arrives in many splits and is returned as read.  A table
+    whose scan yields fewer splits than the cluster has task slots (a small
+    file written as one row group) is spread round-robin first, so per-row
+    work such as decoding and pattern matching does not run in one task.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return balanced(df)
+
+
+def balanced(df: DataFrame) -> DataFrame:
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
