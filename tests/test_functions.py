@@ -130,3 +130,13 @@ def test_fold_words():
     assert T.fold_line_words("Hello,  World!\tdon't (Café) café e-mail ...") == [
         "hello", "world", "don't", "café", "café", "e-mail",
     ]
+
+
+def test_jdbc_range_count():
+    from quarry.sources.jdbc import range_count
+
+    assert range_count(0, 1000) == 1
+    assert range_count(1, 1000) == 1
+    assert range_count(1000, 1000) == 1
+    assert range_count(1001, 1000) == 2
+    assert range_count(2410, 100_000) == 1
