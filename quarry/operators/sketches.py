@@ -16,7 +16,7 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -83,13 +83,21 @@ def heavy_hitters(df: DataFrame, column: str, support: float) -> DataFrame:
     ``k = ceil(4 / support)`` counters plus one Arrow batch.
     """
     k = math.ceil(4 / support)
-    summaries = df.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull())
-    summaries = summaries.mapInPandas(_misra_gries(k, column), _SUMMARY)
-    totals = summaries.where("is_total")
-    n_rows = totals.select(F.sum("n")).scalar()
-    slack = totals.select(F.sum("decrement")).scalar()
-    merged = summaries.where(~F.col("is_total")).groupBy("item").agg(F.sum("count").alias("count"))
-    est = (F.col("count") + slack).cast("bigint")
-    return merged.select(F.col("item").alias(column), est.alias("est")).where(
-        F.col("est") >= F.lit(0.75 * support) * n_rows
+    items = df.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull())
+    summaries = items.mapInPandas(_misra_gries(k, column), _SUMMARY)
+    # One pass over the summaries: counters merge per item, the partition
+    # totals merge under is_total; a window over the merged table (at most k
+    # rows per partition) spreads N and the summed decrements to every row.
+    merged = summaries.groupBy("item", "is_total").agg(
+        F.sum("count").alias("count"), F.sum("decrement").alias("decrement"), F.sum("n").alias("n")
+    )
+    everything = Window.partitionBy(F.lit(0))
+    scored = merged.select(
+        "item", "is_total", "count",
+        F.sum("decrement").over(everything).alias("slack"),
+        F.sum("n").over(everything).alias("n_rows"),
+    )
+    est = (F.col("count") + F.col("slack")).cast("bigint")
+    return scored.where(~F.col("is_total")).select(F.col("item").alias(column), est.alias("est")).where(
+        F.col("est") >= F.lit(0.75 * support) * F.col("n_rows")
     )

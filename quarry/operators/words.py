@@ -8,7 +8,7 @@ inside each task before the shuffle instead of landing whole in one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import text as T
@@ -61,15 +61,16 @@ def document_frequency(lines: DataFrame) -> DataFrame:
     )
 
 
-def tfidf_top_terms(lines: DataFrame, per_file_limit: int = 10) -> DataFrame:
+def tfidf_top_terms(lines: DataFrame, per_file_limit: int = 10, n_files: Column | None = None) -> DataFrame:
     """Each file's most distinctive words by tf * ln(N / df).
 
     tf is the word's share of the file's non-empty tokens, df the number of
-    files holding it and N the number of files with any non-empty token; N is
-    a scalar subquery, not a join.
+    files holding it and N the number of files with any non-empty token.  N is
+    a scalar (pass a cheaper one when the caller has it), never a join.
     """
     per_file = word_counts_per_file(lines).where(F.col("word") != "")
-    n_files = per_file.select(F.count_distinct("path")).scalar()
+    if n_files is None:
+        n_files = per_file.select(F.count_distinct("path")).scalar()
     by_file = Window.partitionBy("path")
     by_word = Window.partitionBy("word")
     scored = per_file.select(

@@ -11,7 +11,7 @@ from quarry.functions.text import split_words
 from quarry.operators import corpus, models, sketches
 from quarry.operators import words as W
 from quarry.sources.tables import load
-from quarry.sources.text import file_lines
+from quarry.sources.text import file_lines, readable_files
 
 
 def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,7 +51,11 @@ def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tfidf_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.tfidf_top_terms(_lines(spark, tables_dir))
+    # A file has a non-empty token exactly when its text holds a character
+    # other than a space or a line break: N needs no tokenizing.
+    texts = readable_files(_files(spark, tables_dir))
+    n_files = texts.where(F.col("text").rlike("[^ \r\n]")).select(F.count(F.lit(1))).scalar()
+    return W.tfidf_top_terms(_lines(spark, tables_dir), n_files=n_files)
 
 
 def bigram_count(spark: SparkSession, tables_dir: str) -> DataFrame:
