@@ -67,13 +67,36 @@ def same_version(cur: str, prev: str, cols: list[str], prev_null_flags: str) ->
 def consecutive_pairs(raw: DataFrame) -> DataFrame:
     """Each id in each pair of consecutive polls (poll_no >= 2): columns
     ``poll_no``, ``poll_minute``, ``id``, ``cur`` and ``prev`` (structs, NULL
-    when absent) and ``same`` (versions equal under the comparison rule)."""
+    when absent) and ``same`` (versions equal under the comparison rule).
+
+    One window per id over its versions (at most one row per poll) finds the
+    previous poll's version with ``lag`` and, where the next version is not in
+    the next poll, emits the id's disappearance there; no self-join.
+    """
     cols = payload_columns(raw)
     info = poll_info(raw)
-    v = numbered_versions(raw)
-    cur = v.select("id", "poll_no", F.struct(*cols).alias("cur"))
-    prev = v.select("id", (F.col("poll_no") + 1).alias("poll_no"), F.struct(*cols).alias("prev"))
-    pairs = cur.join(prev, ["id", "poll_no"], "full_outer")
+    last_no = info.select(F.max("poll_no")).scalar()
+    v = numbered_versions(raw).select("id", "poll_no", F.struct(*cols).alias("ver"))
+    w = Window.partitionBy("id").orderBy("poll_no")
+    prev_no = F.lag("poll_no").over(w)
+    next_no = F.lead("poll_no").over(w)
+    marked = v.select(
+        "id",
+        "poll_no",
+        "ver",
+        F.when(prev_no == F.col("poll_no") - 1, F.lag("ver").over(w)).alias("before"),
+        ((next_no.isNull() | (next_no != F.col("poll_no") + 1)) & (F.col("poll_no") < last_no)).alias("gone_next"),
+    )
+    present = F.struct(F.col("poll_no").alias("poll_no"), F.col("ver").alias("cur"), F.col("before").alias("prev"))
+    vanished = F.struct(
+        (F.col("poll_no") + 1).alias("poll_no"), F.lit(None).cast(v.schema["ver"].dataType).alias("cur"),
+        F.col("ver").alias("prev"),
+    )
+    rows = marked.select(
+        "id",
+        F.explode(F.array(present, F.when(F.col("gone_next"), vanished))).alias("r"),
+    ).where(F.col("r").isNotNull() & (F.col("r.poll_no") >= 2))
+    pairs = rows.select("id", F.col("r.poll_no").alias("poll_no"), F.col("r.cur").alias("cur"), F.col("r.prev").alias("prev"))
     flags = info.select(
         (F.col("poll_no") + 1).alias("poll_no"), F.struct(*[f"null_{c}" for c in cols]).alias("pf")
     )
