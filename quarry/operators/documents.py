@@ -24,7 +24,7 @@ def latest_per_address(rows: DataFrame, order: Column | list[Column]) -> DataFra
     return best.select(*ADDRESS, *[F.col(f"_p.{c}").alias(c) for c in payload])
 
 
-def upsert(existing: DataFrame, batch: DataFrame, batch_order: Column | None = None) -> DataFrame:
+def upsert(existing: DataFrame | None, batch: DataFrame, batch_order: Column | None = None) -> DataFrame:
     """New table state: ``batch`` rows replace existing documents whole.
 
     Columns are matched by name (new nullable columns are added, NULL for
@@ -37,8 +37,10 @@ def upsert(existing: DataFrame, batch: DataFrame, batch_order: Column | None = N
     ranked_batch = batch.select(
         "*", F.lit(1).alias("_gen"), order.alias("_bo"), F.xxhash64(*payload).alias("_h")
     ) if payload else batch.select("*", F.lit(1).alias("_gen"), order.alias("_bo"), F.lit(0).alias("_h"))
-    old = existing.select("*", F.lit(0).alias("_gen"))
-    merged = old.unionByName(ranked_batch, allowMissingColumns=True)
+    if existing is None:
+        merged = ranked_batch
+    else:
+        merged = existing.select("*", F.lit(0).alias("_gen")).unionByName(ranked_batch, allowMissingColumns=True)
     latest = latest_per_address(merged, [F.col("_gen"), F.col("_bo"), F.col("_h")])
     return latest.drop("_gen", "_bo", "_h")
 

@@ -12,12 +12,10 @@ Iteration folders are removed once superseded; the final ranks stay.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import fresh_dir
 
 
 def _fs(spark, path: str):
@@ -35,7 +33,7 @@ def pagerank(
 ) -> DataFrame:
     """``edges``: src, dst, w (weight > 0); ``nodes``: node.  Returns node, rank."""
     spark = edges.sparkSession
-    root = f"{checkpoint_root(spark)}/pagerank-{uuid.uuid4().hex[:12]}"
+    root = fresh_dir(spark, "pagerank")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def stage(df: DataFrame, name: str) -> DataFrame:

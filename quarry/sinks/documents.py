@@ -41,9 +41,7 @@ class DocumentStore:
             return False
         base_version = self.table.latest_before(version)
         base = self.table.read(base_version) if base_version is not None else None
-        state = D.upsert(base, batch, order) if base is not None else D.upsert(
-            batch.limit(0), batch, order
-        )
+        state = D.upsert(base, batch, order)
         return self.table.write(state.drop(*(drop or [])), version)
 
 

@@ -1,6 +1,7 @@
 """Approximate, sampled and model-based log queries against exact values
 computed from the same requests (DuckDB for the request set, Python on top)."""
 
+import datetime
 import math
 from collections import Counter, defaultdict
 
@@ -63,7 +64,7 @@ def test_approx_distinct_clients(spark, reqs):
     hours = {g.hour.replace(tzinfo=None): g for g in got if g.hour is not None}
     assert len(hours) == len(per_hour)
     for h, clients in per_hour.items():
-        g = hours[h.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)]
+        g = hours[h.astimezone(datetime.timezone.utc).replace(tzinfo=None)]
         assert abs(g.est - len(clients)) <= 0.05 * len(clients)
 
 
