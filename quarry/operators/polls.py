@@ -152,20 +152,28 @@ def record_history(raw: DataFrame) -> DataFrame:
     )
 
 
+def _last_minute(raw: DataFrame, as_of: str | None = None) -> Column:
+    """Scalar: the latest poll minute (not after ``as_of``), read from the
+    ``polled_at`` column alone."""
+    minutes = with_poll_minute(raw.select("polled_at"))
+    if as_of is not None:
+        minutes = minutes.where(F.col("poll_minute") <= F.to_timestamp(F.lit(as_of)))
+    return minutes.select(F.max("poll_minute")).scalar()
+
+
 def snapshot_as_of(raw: DataFrame, as_of: str) -> DataFrame:
-    v = versions(raw)
-    chosen = v.where(F.col("poll_minute") <= F.to_timestamp(F.lit(as_of))).select(F.max("poll_minute")).scalar()
-    return v.where(F.col("poll_minute") == chosen)
+    chosen = _last_minute(raw, as_of)
+    picked = raw.where(F.date_trunc("minute", "polled_at") == chosen)
+    return versions(picked)
 
 
 def latest_poll(raw: DataFrame) -> DataFrame:
-    v = versions(raw)
-    return v.where(F.col("poll_minute") == v.select(F.max("poll_minute")).scalar())
+    return versions(raw.where(F.date_trunc("minute", "polled_at") == _last_minute(raw)))
 
 
 def deleted_records(raw: DataFrame) -> DataFrame:
     v = versions(raw)
-    last = v.select(F.max("poll_minute")).scalar()
+    last = _last_minute(raw)
     per_id = v.groupBy("id").agg(
         F.max("poll_minute").alias("last_seen"),
         F.max_by("status", "poll_minute").alias("last_status"),
