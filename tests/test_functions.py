@@ -53,6 +53,7 @@ def test_file_lines_rules(spark):
     ])
 
 
+# Made-up access-log lines (documentation address ranges), odd ones included.
 PARSE_CASES = [
     ("192.0.2.10 GET /home.html 2048 0.125", ["192.0.2.10", "GET", "/home.html", "2048", "0.125"]),
     ("198.51.100.7 POST /api/items?id=3&v=a%20b 0 12", ["198.51.100.7", "POST", "/api/items?id=3&v=a%20b", "0", "12"]),

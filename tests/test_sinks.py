@@ -13,6 +13,7 @@ from quarry.sinks.text import read_word_counts, write_word_counts
 
 
 def test_text_sink_round_trip(spark, workdir):
+    # Made-up words holding the separator characters.
     counts = spark.createDataFrame(
         [("a,", 2), ("(x)", 1), ("", 5), ("t\tab", 3), ("�", 1), ("a,b,", 7)], "word string, cnt bigint"
     )
@@ -25,6 +26,7 @@ def test_text_sink_round_trip(spark, workdir):
 
 
 def test_json_lines_keep_nulls_micros_and_decimals(spark, workdir):
+    # A made-up row with NULL, decimal, microsecond and escaped-text values.
     df = spark.sql(
         "SELECT CAST(1 AS BIGINT) AS id, CAST(NULL AS STRING) AS s, CAST('12345678.91' AS DECIMAL(12,2)) AS amount, "
         "TIMESTAMP'2026-03-06 09:00:00.123456' AS t, TIMESTAMP_NTZ'2026-03-06 09:00:00.000001' AS n, "
