@@ -141,3 +141,29 @@ def test_jdbc_range_count():
     assert range_count(1000, 1000) == 1
     assert range_count(1001, 1000) == 2
     assert range_count(2410, 100_000) == 1
+
+
+def test_read_text_tree_paths_and_rules(spark, workdir):
+    import os
+
+    from quarry.sources.text import read_text_tree
+
+    # Made-up files whose names hold characters that URIs escape.
+    files = {
+        "/a b/x+y%z.txt": b"one\r\ntwo",
+        "/données/数据.txt": "﻿bom\n".encode(),
+        "/c/z.txt.gz": gzip.compress(b"g1\ng2\n"),
+        "/c/_tmp": b"skip\n",
+        "/c/.hidden": b"skip\n",
+        "/c/empty": b"",
+    }
+    for rel, data in files.items():
+        path = workdir + rel
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(data)
+    got = sorted(tuple(r) for r in read_text_tree(spark, workdir).collect())
+    assert got == sorted([
+        ("/a b/x+y%z.txt", "one"), ("/a b/x+y%z.txt", "two"), ("/données/数据.txt", "bom"),
+        ("/c/z.txt.gz", "g1"), ("/c/z.txt.gz", "g2"),
+    ])
