@@ -137,3 +137,17 @@ def folded_words(lines: pd.Series) -> pd.Series:
     """Words of each line split on Unicode white space, NFC-normalized,
     lower-cased and stripped of leading/trailing non-letter, non-digit marks."""
     return lines.map(fold_line_words)
+
+
+def fold_words(line: Column) -> Column:
+    """Folded words of a line (see ``folded_words``).
+
+    NFC leaves ASCII text unchanged, so ASCII-only lines are split on ASCII
+    white space, lower-cased and edge-stripped by built-in functions; only the
+    other lines reach the Python helper, which receives NULL for the rest.
+    """
+    ascii_only = line.rlike(r"^[\x00-\x7F]*$")
+    pieces = F.split(line, r"[\t\n\x0B\x0C\r ]+", -1)
+    stripped = F.transform(pieces, lambda w: F.regexp_replace(F.lower(w), r"^[^a-z0-9]+|[^a-z0-9]+$", ""))
+    in_jvm = F.filter(stripped, lambda w: w != "")
+    return F.when(ascii_only, in_jvm).otherwise(folded_words(F.when(~ascii_only, line)))

@@ -49,7 +49,7 @@ def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
 
 def folded_word_counts(lines: DataFrame) -> DataFrame:
     """Counts of case-, accent-form- and edge-punctuation-folded words."""
-    folded = lines.select(F.explode(T.folded_words(F.col("value"))).alias("word"))
+    folded = lines.select(F.explode(T.fold_words(F.col("value"))).alias("word"))
     return folded.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
 
 

@@ -167,3 +167,11 @@ def test_read_text_tree_paths_and_rules(spark, workdir):
         ("/a b/x+y%z.txt", "one"), ("/a b/x+y%z.txt", "two"), ("/données/数据.txt", "bom"),
         ("/c/z.txt.gz", "g1"), ("/c/z.txt.gz", "g2"),
     ])
+
+
+def test_fold_words_matches_python_helper(spark):
+    # Made-up lines: ASCII and non-ASCII, odd white space and punctuation.
+    lines = ["Hello,  World!\tdon't", "  (x) ...  ", "", "Café café ÉTÉ", "a b c", "--", "A1 b2\x0bC3", None]
+    df = spark.createDataFrame([(l,) for l in lines], "line string")
+    got = [r[0] for r in df.select(T.fold_words(F.col("line"))).collect()]
+    assert got == [T.fold_line_words(l) for l in lines]
