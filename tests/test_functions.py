@@ -175,3 +175,19 @@ def test_fold_words_matches_python_helper(spark):
     df = spark.createDataFrame([(l,) for l in lines], "line string")
     got = [r[0] for r in df.select(T.fold_words(F.col("line"))).collect()]
     assert got == [T.fold_line_words(l) for l in lines]
+
+
+def test_document_keys_and_envelope(spark):
+    import pytest
+
+    from quarry.operators import events as E
+
+    rows = spark.createDataFrame([(1, "a"), (None, "b")], "ID bigint, Msg string")
+    env = E.envelope(rows, source_type="jdbc")
+    assert env.columns[:2] == ["id", "msg"] and {"@timestamp", "@version", "type"} <= set(env.columns)
+    keyed = E.address(env, "test-1-11", "form", "doc-%{id}", on_missing="literal")
+    assert sorted(r._id for r in keyed.collect()) == ["doc-%{id}", "doc-1"]
+    with pytest.raises(Exception):
+        E.address(env, "test-1-11", "form", "%{id}", on_missing="error").collect()
+    # A field the rows do not have at all stays literal too.
+    assert {r._id for r in E.address(env, "i", "t", "%{nope}", on_missing="literal").collect()} == {"%{nope}"}
