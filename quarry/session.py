@@ -1,40 +1,37 @@
-"""Session-level helpers: scratch folders for lineage cuts and job state."""
+"""Session-level helpers: the shared scratch folder and staged tables."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+def scratch_root(spark: SparkSession) -> str:
+    """A folder that the driver and every executor share.
 
-    Jobs that need to cut lineage or keep intermediate tables write below it,
-    so every executor can read what another one wrote.  The setting is read
-    from the session; a job never invents a machine-local fallback.
+    That is the folder the cluster names in ``spark.checkpoint.dir``; where
+    the setting is absent, a folder below the session's warehouse, which is
+    shared too.  A machine-local temporary folder is never used.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage that every "
-            "executor can read before running this job"
-        )
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
     return root.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder path below the checkpoint root."""
-    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` where none is set."""
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback.rstrip("/")
+    """A new, unused folder path below the scratch root."""
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet to shared scratch and read back.
+
+    Cuts the lineage: what follows is computed once, and a lost executor
+    costs only the tasks it was running.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
