@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import simhash
+from quarry.llm import pii, quality, simhash
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,3 +20,26 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents: three-word shingles, two differing bits."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, max_distance=2)
     return found.select("doc_id", simhash.hex_fingerprint().alias("fingerprint"), "component_id")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in the documents: counts by kind, all spans, and a digest of the conclusive ones."""
+    found = pii.personal_data(_table(spark, tables_dir, "documents"))
+
+    def number(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    conclusive = F.filter("spans", lambda s: s["kind"].isin(*pii.CONCLUSIVE))
+    return found.select(
+        "doc_id",
+        *map(number, pii.CONCLUSIVE),
+        F.sha2(pii.joined_spans(conclusive), 256).alias("base_sha256"),
+        pii.joined_spans(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of the documents and which of them to keep."""
+    docs = _table(spark, tables_dir, "documents")
+    verdicts = quality.judged(docs.select("doc_id", "text"), quality.fit_references(docs))
+    return verdicts.select("doc_id", "quality.*")
