@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import pii, quality, simhash
+from quarry.llm import mixing, packing, pii, quality, sharding, simhash, topk
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -43,3 +43,30 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     verdicts = quality.judged(docs.select("doc_id", "text"), quality.fit_references(docs))
     return verdicts.select("doc_id", "quality.*")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a mix of sources weighing 3, 1, 2 takes each document, at half as many words again."""
+    plan = mixing.mix(_table(spark, tables_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents in 16 shards of nearly equal bytes."""
+    placed = sharding.assign_shards(_table(spark, tables_dir, "documents"), shards=16)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document lies in training sequences of 2,048 words."""
+    return packing.pack(_table(spark, tables_dir, "documents"), capacity=2048)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    table = _table(spark, tables_dir, "embeddings").where(topk.finite(F.col("embedding")))
+    vectors = table.select("vec_id", topk.scaled(F.col("embedding")).alias("vector"))
+    return topk.top_k(vectors.where("vec_id % 100 = 0"), vectors, k=10)
