@@ -9,13 +9,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import mixing, packing, pii, quality, sharding, simhash, topk
+from quarry.llm import mixing, ngram_lm, packing, pii, quality, sharding, simhash, topk, toxicity, url_filter
+from quarry.llm.url_filter import Rule
+
+URL_RULES = [
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def _remainder(divisor: int):
+    """An id's hash class, which holds back rows from training."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents: three-word shingles, two differing bits."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=3, max_distance=2)
@@ -70,3 +84,25 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = _table(spark, tables_dir, "embeddings").where(topk.finite(F.col("embedding")))
     vectors = table.select("vec_id", topk.scaled(F.col("embedding")).alias("vector"))
     return topk.top_k(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs, held_out = _table(spark, tables_dir, "documents"), _remainder(3) == 1
+    labelled = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scores = toxicity.fit(labelled, docs).score(docs)
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every document under a bigram model of six sevenths of them."""
+    scores = ngram_lm.language_scores(_table(spark, tables_dir, "documents"), training=_remainder(7) != 2)
+    return scores.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to allow or block by their address."""
+    return url_filter.judge(_table(spark, tables_dir, "pages"), URL_RULES)
