@@ -26,8 +26,9 @@ BLOCKED_WORDS = """
 ads adult bet bets betting cams casino cheap clicks coupon crack dating escort farm free gambling jackpot keygen loan
 loans nude pills poker porn prize replica sex slots spam torrent track tracker viagra warez webcam win winner xxx
 """
-# Log odds that a listed word has at least.
-STATED_WEIGHT = 5.0
+# Log odds above which an address is blocked, and those that a listed word has at least.
+BLOCK_ABOVE = 3.0
+STATED_WEIGHT = 8.0
 # Words that each class has beforehand, shared out as in both together; a word never seen is neutral.
 PRIOR = 1000.0
 
@@ -165,7 +166,7 @@ def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
     """``(id, host, path, rule, verdict, words, score)`` for every row.
 
     ``score`` is the log odds of blocking by the address's words, and decides
-    where no rule does; both classes are equally likely beforehand.  An address
+    where no rule does: an address needs ``BLOCK_ABOVE`` to be blocked, and one
     without words is allowed.  Repeated rows and null ids are judged like
     others; other columns are ignored.
     """
@@ -185,7 +186,7 @@ def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
         for batch in batches:
             words = [segmenter.words(*a) for a in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), strict=True)]
             scores = [float(sum(weights[_slot(w)] for w in ws)) for ws in words]
-            verdicts = [v or ("block" if s > 0 else "allow") for v, s in zip(batch.column("verdict").to_pylist(), scores, strict=True)]
+            verdicts = [v or ("block" if s > BLOCK_ABOVE else "allow") for v, s in zip(batch.column("verdict").to_pylist(), scores, strict=True)]
             columns = [*(batch.column(c) for c in ("id", "host", "path", "rule")), pa.array(verdicts, pa.string())]
             columns += [pa.array([" ".join(ws) for ws in words], pa.string()), pa.array(scores, pa.float64())]
             yield pa.record_batch(columns, [id_col, "host", "path", "rule", "verdict", "words", "score"])
