@@ -30,24 +30,23 @@ BOM = "\ufeff"
 LINE_END = r"\r\n|\r|\n"
 
 
-def _gunzip_bytes(data: bytes | None) -> bytes | None:
+def _gunzip_bytes(path: str | None, data: bytes | None) -> bytes | None:
     if data is None:
         return None
     try:
         return gzip.decompress(data)
-    except (OSError, EOFError, zlib.error):
-        # A truncated stream keeps what decompresses before the cut.
-        inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
-        try:
-            return inflater.decompress(data)
-        except zlib.error:
-            return b""
+    except (OSError, EOFError, zlib.error) as error:
+        raise ValueError(f"damaged gzip data in {path}: {error}") from error
 
 
 @pandas_udf(BinaryType())
-def gunzip(content: pd.Series) -> pd.Series:
-    """Decompress gzip file contents; NULL stays NULL."""
-    return content.map(_gunzip_bytes)
+def gunzip(path: pd.Series, content: pd.Series) -> pd.Series:
+    """Decompress gzip file contents; NULL stays NULL.
+
+    Damaged data raises an error that names the file, as the folder reader
+    does, rather than give fewer lines than were written.
+    """
+    return pd.Series([_gunzip_bytes(p, c) for p, c in zip(path, content, strict=True)], dtype=object)
 
 
 def file_name(path: Column) -> Column:
@@ -71,7 +70,7 @@ def file_bytes(path: Column, content: Column) -> Column:
     NULL there and keep their content on the JVM side.
     """
     gz = is_gzip_name(path)
-    return F.when(gz, gunzip(F.when(gz, content))).otherwise(content)
+    return F.when(gz, gunzip(path, F.when(gz, content))).otherwise(content)
 
 
 def decode_utf8(data: Column) -> Column:
@@ -86,7 +85,7 @@ def drop_bom(text: Column) -> Column:
 def split_lines(text: Column) -> Column:
     """Array of lines: LF, CRLF and CR end a line; a final line end adds none."""
     parts = F.split(text, LINE_END, -1)
-    ends_with_break = text.rlike(r"[\r\n]$")
+    ends_with_break = text.rlike(r"[\r\n]\z")
     return (
         F.when(text.isNull(), F.lit(None))
         .when(text == "", F.array().cast("array<string>"))

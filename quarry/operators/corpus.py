@@ -11,14 +11,14 @@ from __future__ import annotations
 import re
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from quarry.functions import text as T
 from quarry.operators import words as W
-from quarry.sources.text import file_lines, readable_files
+from quarry.sources.text import file_lines, list_text_tree, read_text_tree, readable_files
 
 _UTF8_BOM = bytearray(b"\xef\xbb\xbf")
 
@@ -61,6 +61,16 @@ def corpus_summary(files: DataFrame) -> DataFrame:
     )
 
 
+def selected_files(spark: SparkSession, *roots: str, base: str | None = None) -> DataFrame:
+    """``path``, ``lines`` and ``tokens`` of every file under the ``roots``,
+    each file once and empty ones with zeros (see ``read_text_tree``)."""
+    counts = read_text_tree(spark, *roots, base=base).groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(T.token_count(F.col("value"))).cast("bigint").alias("tokens")
+    )
+    listed = list_text_tree(spark, *roots, base=base)
+    return listed.join(counts, "path", "left").fillna(0, ["lines", "tokens"])
+
+
 def text_file_stats(files: DataFrame) -> DataFrame:
     """Per readable file: gzip, bom, line_ending, lines, tokens, invalid and
     the longest line in code points."""
