@@ -93,5 +93,5 @@ def pagerank(
             fs.delete(p, True)
         previous = current
         if delta is not None and delta < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {delta} after {max_iter} iterations")

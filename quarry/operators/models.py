@@ -1,63 +1,43 @@
-"""Models fitted on Spark aggregates: least squares, k-means, word vectors.
-
-The least-squares fit needs only the Gram matrix X'X and X'y.  With an
-intercept, one numeric feature and one-hot method indicators, both are fixed
-sums grouped by method, so one aggregation over the requests yields every
-entry; only that per-method table (one row per feature) reaches the driver,
-where the small normal-equation system is solved.
-"""
+"""Models fitted on Spark aggregates: least squares, k-means, word vectors."""
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler, Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import text as T
+from quarry.session import staged
 
 
 def duration_regression(reqs: DataFrame, baseline_method: str = "GET") -> DataFrame:
-    """OLS of duration on [1, ln(1 + bytes), one 0/1 per method != baseline]."""
+    """OLS of duration on [1, ln(1 + bytes), one 0/1 per method != baseline].
+
+    With a free level for each method, the common slope is the covariance
+    within methods over the variance within methods, and each level follows
+    from its method's means.  Without baseline rows the intercept is 0.
+    """
     rows = reqs.where(F.col("bytes_num") >= 0).select(
         "method", F.log1p("bytes_num").alias("x"), F.col("duration_num").alias("y")
     )
-    stats = rows.groupBy("method").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("x").alias("sx"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"),
-        F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-    ).orderBy("method").collect()
-    others = [r["method"] for r in stats if r["method"] != baseline_method]
-    names = ["intercept", "log1p_bytes"] + [f"method={m}" for m in others]
-    p = len(names)
-    xtx = np.zeros((p, p))
-    xty = np.zeros(p)
-    for r in stats:
-        # Rows of this method have features 1, x and (unless baseline) a 1 in slot j.
-        n, sx, sxx, sy, sxy = (float(r[c] or 0.0) for c in ("n", "sx", "sxx", "sy", "sxy"))
-        xtx[0, 0] += n
-        xtx[0, 1] += sx
-        xtx[1, 0] += sx
-        xtx[1, 1] += sxx
-        xty[0] += sy
-        xty[1] += sxy
-        if r["method"] != baseline_method:
-            j = 2 + others.index(r["method"])
-            xtx[0, j] += n
-            xtx[j, 0] += n
-            xtx[1, j] += sx
-            xtx[j, 1] += sx
-            xtx[j, j] += n
-            xty[j] += sy
-    coef = np.linalg.lstsq(xtx, xty, rcond=None)[0] if p else np.zeros(0)
-    spark = reqs.sparkSession
-    return spark.createDataFrame(
-        [(name, float(c)) for name, c in zip(names, coef)], "feature string, coefficient double"
+    n = F.count(F.lit(1))
+    stats = staged(
+        rows.groupBy("method").agg(
+            (n * F.covar_pop("x", "y")).alias("xy"), (n * F.var_pop("x")).alias("xx"), F.avg("x").alias("x"), F.avg("y").alias("y")
+        ),
+        "methods",
     )
+    xy, xx = stats.agg(F.sum("xy"), F.sum("xx")).first()
+    slope = xy / xx if xx else 0.0
+    levels = stats.select("method", (F.col("y") - slope * F.col("x")).alias("level"))
+    base = levels.where(F.col("method") == baseline_method).first()
+    intercept = base["level"] if base else 0.0
+    common = reqs.sparkSession.createDataFrame(
+        [("intercept", float(intercept)), ("log1p_bytes", float(slope))], "feature string, coefficient double"
+    )
+    others = levels.where(F.col("method") != baseline_method)
+    return common.union(others.select(F.concat(F.lit("method="), "method"), F.col("level") - intercept))
 
 
 def client_profiles(reqs: DataFrame) -> DataFrame:
@@ -101,14 +81,31 @@ def client_clusters(reqs: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
     )
 
 
-def word_vectors(lines: DataFrame, size: int = 32, min_count: int = 5, window: int = 5, seed: int = 11) -> DataFrame:
-    """Skip-gram vectors for words occurring at least ``min_count`` times,
-    trained on the non-empty tokens of each line."""
-    sentences = lines.select(
-        F.filter(T.split_words(F.col("value")), lambda w: w != "").alias("tokens")
-    ).where(F.size("tokens") > 0)
-    model = Word2Vec(
-        vectorSize=size, minCount=min_count, windowSize=window, seed=seed,
-        inputCol="tokens", outputCol="v", maxSentenceLength=1000,
-    ).fit(sentences)
-    return model.getVectors().select("word", vector_to_array(F.col("vector")).alias("vector"))
+def word_vectors(lines: DataFrame, size: int = 32, min_count: int = 5, window: int = 5) -> DataFrame:
+    """A unit vector for each word that occurs at least ``min_count`` times.
+
+    Every word has a fixed slot and sign by its hash, and a word's vector sums
+    those of its neighbours: words used in like company point the same way.
+    The sums are one aggregation, so neither vocabulary nor lines are limited.
+    A word that never has a neighbour has zeros.
+    """
+    tokens = F.filter(T.split_words(F.col("value")), lambda w: w != "")
+    sentences = lines.select(tokens.alias("t"), F.size(tokens).alias("n"))
+
+    def apart(k: int):
+        """Pairs of words ``k`` places from each other; none in short lines."""
+        length = F.greatest(F.col("n") - k, F.lit(0))
+        return F.arrays_zip(F.slice("t", 1, length).alias("a"), F.slice("t", k + 1, length).alias("b"))
+
+    pairs = sentences.select(F.explode(F.concat(*map(apart, range(1, window + 1)))).alias("p")).select("p.a", "p.b")
+    both = pairs.union(pairs.select("b", "a")).toDF("word", "near")
+    mark = F.xxhash64("near")
+    sums = both.groupBy("word", F.pmod(mark, F.lit(size)).alias("slot")).agg(
+        F.sum(F.when(F.shiftright(mark, 62) % 2 == 0, 1.0).otherwise(-1.0)).alias("sum")
+    )
+    slots = sums.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("slot", "sum"))).alias("slots"))
+    counts = sentences.select(F.explode("t").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    raw = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.col("slots")[i.cast("bigint")], F.lit(0.0)))
+    known = counts.where(F.col("n") >= min_count).join(slots, "word", "left").select("word", raw.alias("raw"))
+    length = F.sqrt(F.aggregate("raw", F.lit(0.0), lambda total, x: total + x * x))
+    return known.select("word", F.transform("raw", lambda x: F.when(length > 0, x / length).otherwise(0.0)).alias("vector"))

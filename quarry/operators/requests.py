@@ -209,18 +209,20 @@ def path_prefix_rollup(reqs: DataFrame) -> DataFrame:
 
 def query_param_keys(reqs: DataFrame) -> DataFrame:
     """Per query parameter name: requests using it and its distinct values."""
-    query = L.request_query(F.col("request"))
-    pieces = reqs.select(
-        F.struct("path", "byte_offset").alias("rid"), F.explode(F.split(query, "&", -1)).alias("piece")
-    )
-    eq = F.instr(F.col("piece"), "=")
-    named = pieces.select(
-        "rid",
-        F.when(eq > 0, F.substring_index(F.col("piece"), "=", 1)).otherwise(F.col("piece")).alias("name"),
-        F.when(eq > 0, F.substr(F.col("piece"), eq + 1)).alias("value"),
-    ).where(F.col("name") != "")
-    return named.groupBy("name").agg(
-        F.count_distinct("rid").alias("requests"), F.count_distinct("value").alias("distinct_values")
+
+    def named(piece):
+        eq = F.instr(piece, "=")
+        return F.struct(
+            F.when(eq > 0, F.substring_index(piece, "=", 1)).otherwise(piece).alias("name"),
+            F.when(eq > 0, F.substr(piece, eq + 1)).alias("value"),
+        )
+
+    pairs = F.transform(F.split(L.request_query(F.col("request")), "&", -1), named)
+    pieces = reqs.select(pairs.alias("pairs")).select(F.col("pairs.name").alias("names"), F.posexplode("pairs").alias("pos", "pair"))
+    # a request counts where it has the name first
+    first = F.array_position("names", F.col("pair.name")) == F.col("pos") + 1
+    return pieces.where("pair.name != ''").groupBy(F.col("pair.name").alias("name")).agg(
+        F.count_if(first).alias("requests"), F.count_distinct("pair.value").alias("distinct_values")
     )
 
 
@@ -287,39 +289,31 @@ def traffic_anomalies(reqs: DataFrame, lookback: int = 60, z_limit: float = 3.0,
     """Minutes whose count is more than ``z_limit`` population standard
     deviations above the mean of the ``lookback`` minutes before them.
 
-    The minute series (zeros filled between first and last active minute) is
-    cut into blocks of ``block`` minutes; each block also receives the last
-    ``lookback`` minutes of the block before it, so every window is complete
-    and the blocks are evaluated in parallel.
+    Only minutes with requests are rows; the others count as zeros through
+    the window's fixed length.  Blocks of ``block`` minutes are evaluated in
+    parallel, and each also receives the last ``lookback`` minutes before it.
     """
     counts = timed(reqs).groupBy(minute_of(F.col("event_time")).alias("minute")).agg(
         F.count(F.lit(1)).alias("requests")
     )
-    span = counts.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
-    series = span.select(
-        "lo", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute")
-    ).select(
-        "minute", ((F.unix_micros("minute") - F.unix_micros("lo")) / ONE_MINUTE_US).cast("bigint").alias("idx")
-    )
-    filled = series.join(counts, "minute", "left").select(
-        "minute", "idx", F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests")
-    )
-    own = filled.withColumn("blk", F.floor(F.col("idx") / block)).withColumn("own", F.lit(True))
-    context = own.where((F.col("idx") % block) >= block - lookback).select(
-        "minute", "idx", "requests", (F.col("blk") + 1).alias("blk"), F.lit(False).alias("own")
+    idx = F.floor(F.unix_micros("minute") / ONE_MINUTE_US)
+    own = counts.select("minute", "requests", idx.alias("idx"), F.lit(True).alias("own")).withColumn(
+        "blk", F.floor(F.col("idx") / block)
     )
-    w = Window.partitionBy("blk").orderBy("idx").rowsBetween(-lookback, -1)
-    stats = own.unionByName(context).select(
-        "minute", "idx", "requests", "own",
-        F.avg("requests").over(w).alias("mean"),
-        F.stddev_pop("requests").over(w).alias("std"),
+    context = own.where(F.pmod("idx", F.lit(block)) >= block - lookback).withColumns(
+        {"blk": F.col("blk") + 1, "own": F.lit(False)}
     )
-    scored = stats.where(F.col("own") & (F.col("idx") >= lookback)).withColumn(
-        "z", (F.col("requests") - F.col("mean")) / F.col("std")
+    w = Window.partitionBy("blk").orderBy("idx").rangeBetween(-lookback, -1)
+    c = F.col("requests").cast("decimal(19,0)")
+    sums = own.unionByName(context).select(
+        "*", F.coalesce(F.sum(c).over(w), F.lit(0)).alias("s"), F.coalesce(F.sum(c * c).over(w), F.lit(0)).alias("q")
     )
-    return scored.where((F.col("std") > 0) & (F.col("z") > z_limit)).select(
-        "minute", "requests", "mean", "std", "z"
+    first = counts.select(F.min(idx)).scalar()
+    spread = (lookback * F.col("q") - F.col("s") * F.col("s")).cast("double")
+    scored = sums.where(F.col("own") & (F.col("idx") - first >= lookback) & (spread > 0)).select(
+        "minute", "requests", (F.col("s").cast("double") / lookback).alias("mean"), (F.sqrt(spread) / lookback).alias("std")
     )
+    return scored.withColumn("z", (F.col("requests") - F.col("mean")) / F.col("std")).where(F.col("z") > z_limit)
 
 
 def sample_lines(log: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -16,17 +16,21 @@ import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+from quarry.session import staged
+
 HLL_LG_K = 14  # 2^14 registers: about 0.8% relative standard error
 
 
 def distinct_rollup(df: DataFrame, group: str, item: str, count_rows: bool = False) -> DataFrame:
     """Estimated distinct ``item`` per ``group`` plus a grand-total row whose
     ``group`` is NULL (``group`` must hold no NULL itself)."""
-    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(item, HLL_LG_K)).alias("est")]
+    # sketches leave empty strings out, so every item gets a first character
+    marked = F.concat(F.lit("="), F.col(item))
+    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(marked, HLL_LG_K)).alias("est")]
     if count_rows:
         aggs.insert(0, F.count(F.lit(1)).alias("requests"))
     return df.rollup(group).agg(*aggs)
@@ -84,20 +88,9 @@ def heavy_hitters(df: DataFrame, column: str, support: float) -> DataFrame:
     """
     k = math.ceil(4 / support)
     items = df.select(F.col(column).cast("string").alias(column)).where(F.col(column).isNotNull())
-    summaries = items.mapInPandas(_misra_gries(k, column), _SUMMARY)
-    # One pass over the summaries: counters merge per item, the partition
-    # totals merge under is_total; a window over the merged table (at most k
-    # rows per partition) spreads N and the summed decrements to every row.
-    merged = summaries.groupBy("item", "is_total").agg(
-        F.sum("count").alias("count"), F.sum("decrement").alias("decrement"), F.sum("n").alias("n")
-    )
-    everything = Window.partitionBy(F.lit(0))
-    scored = merged.select(
-        "item", "is_total", "count",
-        F.sum("decrement").over(everything).alias("slack"),
-        F.sum("n").over(everything).alias("n_rows"),
-    )
-    est = (F.col("count") + F.col("slack")).cast("bigint")
-    return scored.where(~F.col("is_total")).select(F.col("item").alias(column), est.alias("est")).where(
-        F.col("est") >= F.lit(0.75 * support) * F.col("n_rows")
+    summaries = staged(items.mapInPandas(_misra_gries(k, column), _SUMMARY), "summaries")
+    slack, n_rows = summaries.agg(F.coalesce(F.sum("decrement"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    merged = summaries.where(~F.col("is_total")).groupBy(F.col("item").alias(column)).agg(
+        (F.sum("count") + slack).cast("bigint").alias("est")
     )
+    return merged.where(F.col("est") >= 0.75 * support * n_rows)

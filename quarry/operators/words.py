@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import text as T
+from quarry.session import staged
 
 
 def tokens(lines: DataFrame) -> DataFrame:
@@ -61,30 +62,22 @@ def document_frequency(lines: DataFrame) -> DataFrame:
     )
 
 
-def tfidf_top_terms(lines: DataFrame, per_file_limit: int = 10, n_files: Column | None = None) -> DataFrame:
+def tfidf_top_terms(lines: DataFrame, per_file_limit: int = 10) -> DataFrame:
     """Each file's most distinctive words by tf * ln(N / df).
 
     tf is the word's share of the file's non-empty tokens, df the number of
-    files holding it and N the number of files with any non-empty token.  N is
-    a scalar (pass a cheaper one when the caller has it), never a join.
+    files holding it and N the number of files with any non-empty token.  The
+    counts are stored once; a word in very many files is then an ordinary join
+    key, which adaptive execution can split.
     """
-    per_file = word_counts_per_file(lines).where(F.col("word") != "")
-    if n_files is None:
-        n_files = per_file.select(F.count_distinct("path")).scalar()
-    by_file = Window.partitionBy("path")
-    by_word = Window.partitionBy("word")
-    scored = per_file.select(
-        "path",
-        "word",
-        (
-            F.col("cnt") / F.sum("cnt").over(by_file)
-            * F.ln(n_files / F.count(F.lit(1)).over(by_word))
-        ).alias("score"),
-    )
-    ranked = scored.withColumn(
-        "rank",
-        F.row_number().over(by_file.orderBy(F.col("score").desc(), F.col("word").asc())).cast("int"),
-    )
+    per_file = staged(word_counts_per_file(lines).where(F.col("word") != ""), "file-words")
+    holders = staged(per_file.groupBy("word").agg(F.count(F.lit(1)).alias("df")), "holders")
+    totals = staged(per_file.groupBy("path").agg(F.sum("cnt").alias("total")), "file-totals")
+    n_files = totals.count()
+    score = F.col("cnt") / F.col("total") * F.ln(F.lit(n_files) / F.col("df"))
+    scored = per_file.join(holders, "word").join(totals, "path").select("path", "word", score.alias("score"))
+    best = Window.partitionBy("path").orderBy(F.col("score").desc(), F.col("word").asc())
+    ranked = scored.withColumn("rank", F.row_number().over(best).cast("int"))
     return ranked.where(F.col("rank") <= per_file_limit).select("path", "rank", "word", "score")
 
 

@@ -9,6 +9,7 @@ from quarry.functions import accesslog as L
 from quarry.functions.ipaddr import canonical_client
 from quarry.operators import graph, models, sketches, templates
 from quarry.operators import requests as R
+from quarry.session import staged
 from quarry.sources.tables import load
 
 
@@ -27,10 +28,11 @@ def log_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deliveries the pattern cannot structure, tagged rather than dropped."""
+    """Deliveries the pattern cannot structure: they stay in the ingested
+    table, tagged, and are read from there."""
     log = _log(spark, tables_dir).select("path", "byte_offset", "host", "received_at", "message")
-    unmatched = log.where(~F.coalesce(F.col("message").rlike(L.ACCESS_LOG_REGEX), F.lit(False)))
-    return unmatched.withColumn("tags", F.array(F.lit(L.PARSE_FAILURE_TAG)))
+    ingested = staged(R.with_captures(log).withColumn("tags", L.failure_tags(F.col("clientIP"))), "ingested")
+    return ingested.where(F.array_contains("tags", L.PARSE_FAILURE_TAG)).select(*log.columns, "tags")
 
 
 def log_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
