@@ -34,6 +34,9 @@ def finite(vector: Column) -> Column:
 
 
 def _best(scores: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    if len(scores) > k:
+        able = scores >= np.partition(scores, -k)[-k]
+        scores, rows = scores[able], rows[able]
     order = np.lexsort((ids[rows], -scores))[:k]
     return scores[order], rows[order]
 
@@ -47,20 +50,21 @@ def threshold_search(
     """
     n = len(vectors)
     used = np.flatnonzero(query)
-    best_end = lists[:, used], query[used] > 0
+    best_first, rising = lists[::-1], query > 0
     met = ids == own
     scores, rows = np.empty(0, np.int64), np.empty(0, np.int64)
     depth, step = 0, FIRST_STEP
     while depth < n:
         reach = min(n, depth + step)
-        walked = np.where(best_end[1], best_end[0][::-1][depth:reach], best_end[0][depth:reach])
-        new = np.unique(walked) if len(used) else np.arange(n)
-        new = new[~met[new]]
-        met[new] = True
+        walked = np.where(rising, best_first[depth:reach], lists[depth:reach])[:, used]
+        reached = met.copy()
+        reached[walked if len(used) else slice(None)] = True
+        new = np.flatnonzero(reached & ~met)
+        met = reached
         scores, rows = _best(np.concatenate((scores, vectors[new] @ query)), np.concatenate((rows, new)), ids, k)
         bound = (query[used] * vectors[walked[-1], used]).sum() if len(used) else 0
-        if len(scores) == k and scores[-1] > bound or not len(used):
-            break  # an equal score could still have a smaller id
+        if met.all() or len(scores) == k and scores[-1] > bound:
+            break  # with an equal score, a row not met could still have a smaller id
         depth, step = reach, 2 * step
     return scores, rows
 
