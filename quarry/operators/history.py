@@ -1,17 +1,12 @@
 """Type-2 history kept up to date poll by poll.
 
-The stored state is the history table (one row per version: id, valid_from,
-valid_to, payload) plus the previous poll's versions and which of its columns
-were NULL in every row.  Applying a poll compares its versions with the
-previous poll's (one join keyed by id), closes the open rows of ids that
-changed or vanished, and opens rows for ids that are new or changed.  A poll
-at or before the last applied minute is ignored, so re-applying a poll
-changes nothing.
+A history row is one version of a source row: id, valid_from, valid_to and the
+payload.  A poll changes few of them: it closes the open rows of ids that
+changed or vanished, and opens rows for ids that are new or changed.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,55 +15,40 @@ from pyspark.sql import functions as F
 from quarry.operators import polls as P
 
 
-@dataclass
-class HistoryState:
-    history: DataFrame  # id, valid_from, valid_to, payload...
-    last_versions: DataFrame | None  # id, payload... of the last applied poll
-    last_null: dict[str, bool]  # payload column -> NULL in every row of that poll
-    last_minute: datetime | None
+def null_columns(poll_rows: DataFrame) -> list[str]:
+    """Payload columns that are NULL in every row, as before the source had them."""
+    counts = poll_rows.agg(*(F.count(c).alias(c) for c in P.payload_columns(poll_rows))).first().asDict()
+    return [c for c, n in counts.items() if n == 0]
 
 
-def empty_state(history_schema_source: DataFrame) -> HistoryState:
-    cols = P.payload_columns(history_schema_source)
-    empty = history_schema_source.limit(0).select(
-        "id", F.lit(None).cast("timestamp").alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"), *cols
-    )
-    return HistoryState(empty, None, {}, None)
+def opened(rows: DataFrame, minute: datetime) -> DataFrame:
+    """History rows that begin at ``minute``."""
+    at = F.lit(minute).cast("timestamp")
+    payload = [c for c in rows.columns if c != "id"]
+    return rows.select("id", at.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"), *payload)
 
 
-def apply_poll(state: HistoryState, poll_rows: DataFrame, minute: datetime) -> HistoryState:
-    """Merge one poll (its raw rows, ``polled_at`` included) into the history."""
-    if state.last_minute is not None and minute <= state.last_minute:
-        return state
-    cols = P.payload_columns(poll_rows)
-    current = P.versions(poll_rows).drop("poll_minute")
-    at = F.lit(minute).cast("timestamp")
-    null_now = poll_rows.agg(*[(F.count(c) == 0).alias(c) for c in cols]).first().asDict()
-    new_row = current.select("id", at.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"), *cols)
-    if state.last_versions is None:
-        history = state.history.unionByName(new_row, allowMissingColumns=True)
-        return HistoryState(history, current, null_now, minute)
+def history_changes(
+    history: DataFrame, previous: DataFrame, ignored: list[str], current: DataFrame, minute: datetime
+) -> DataFrame:
+    """The history rows that a poll closes or opens.
 
-    prev = state.last_versions
+    ``previous`` and ``current`` hold one row an id; columns ``ignored`` were
+    absent in the previous poll and make no difference.
+    """
     same = F.lit(True)
-    for c in cols:
-        if c in prev.columns and not state.last_null.get(c, False):
+    for c in current.columns:
+        if c in previous.columns and c != "id" and c not in ignored:
             same = same & F.col(f"c.{c}").eqNullSafe(F.col(f"p.{c}"))
-    pairs = current.alias("c").join(prev.alias("p"), "id", "full_outer").select(
+    pairs = current.alias("c").join(previous.alias("p"), "id", "full_outer").select(
         "id",
-        F.col("c.id").isNotNull().alias("in_cur"),
-        F.col("p.id").isNotNull().alias("in_prev"),
-        F.when(F.col("c.id").isNotNull() & F.col("p.id").isNotNull(), same).otherwise(False).alias("same"),
+        F.col("c.id").isNotNull().alias("in_current"),
+        F.col("p.id").isNotNull().alias("in_previous"),
+        (F.col("c.id").isNotNull() & F.col("p.id").isNotNull() & same).alias("same"),
     )
-    closing = pairs.where(F.col("in_prev") & ~F.col("same")).select("id", F.lit(True).alias("_close"))
-    opening = pairs.where(F.col("in_cur") & ~F.col("same")).select("id")
-    hist = state.history
-    open_rows = hist.where(F.col("valid_to").isNull()).join(closing, "id", "left").withColumn(
-        "valid_to", F.when(F.col("_close"), at)
-    ).drop("_close")
-    history = (
-        hist.where(F.col("valid_to").isNotNull())
-        .unionByName(open_rows, allowMissingColumns=True)
-        .unionByName(new_row.join(opening, "id", "left_semi"), allowMissingColumns=True)
+    moved = pairs.where(~F.col("same"))
+    closed = history.where(F.col("valid_to").isNull()).join(moved.where("in_previous"), "id", "left_semi")
+    new = current.join(moved.where("in_current"), "id", "left_semi")
+    return closed.withColumn("valid_to", F.lit(minute).cast("timestamp")).unionByName(
+        opened(new, minute), allowMissingColumns=True
     )
-    return HistoryState(history, current, null_now, minute)

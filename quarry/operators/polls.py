@@ -236,3 +236,14 @@ def sync_reconcile(raw: DataFrame, docs: DataFrame, index: str = "records-v2") -
         .otherwise("stale")
     )
     return joined.select("id", state.alias("state"))
+
+
+def snapshot_coverage(snapshots: DataFrame) -> DataFrame:
+    """Per kept snapshot: its rows, distinct ids and the minutes missed since
+    the one before (NULL for the first)."""
+    sizes = snapshots.groupBy("poll_minute").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct("id").alias("id_count")
+    )
+    before = F.lag("poll_minute").over(Window.orderBy("poll_minute"))  # one row a snapshot
+    gap = (F.unix_seconds("poll_minute") - F.unix_seconds(before)) / 60 - 1
+    return sizes.select("poll_minute", "row_count", "id_count", gap.cast("bigint").alias("missed"))

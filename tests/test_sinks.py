@@ -1,14 +1,17 @@
 """Sinks: lossless round trips, refusal to overwrite and idempotent replays."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import documents as D
-from quarry.sinks.documents import DocumentStore, append_documents, read_documents
+from quarry.sinks.documents import DocumentStore, IncrementalSync, append_documents, read_documents
+from quarry.sinks.history import HistoryStore
 from quarry.sinks.jsonl import read_json_lines, write_json_lines
-from quarry.sinks.store import VersionedTable
+from quarry.sinks.store import KeyedTable, VersionedTable
+from tests.conftest import data_dir
 from quarry.sinks.text import read_word_counts, write_word_counts
 
 
@@ -81,3 +84,43 @@ def test_append_documents_unique_ids_and_new_columns(spark, workdir):
     back = read_documents(spark, root)
     assert back.count() == 8 and back.select("_id").distinct().count() == 8
     assert "extra" in back.columns
+
+
+def test_keyed_table_writes_only_changes(spark, workdir):
+    table = KeyedTable(spark, f"{workdir}/k", ["id"])
+    assert table.read() is None
+    table.write(spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string"), 1)
+    table.write(spark.createDataFrame([(2, None, 5), (3, "c", 6)], "id int, v string, extra int"), 2)
+    assert not table.write(spark.createDataFrame([(1, "again")], "id int, v string"), 2)
+    bad = spark.range(3).select(F.raise_error(F.lit("boom")).cast("int").alias("id"))
+    with pytest.raises(Exception, match="boom"):
+        table.write(bad, 3)
+    want = [(1, "a", None), (2, None, 5), (3, "c", 6)]
+    assert sorted(map(tuple, table.read().collect())) == want
+    assert spark.read.parquet(table.changes._path(2)).count() == 2
+    table.compact()
+    table.write(spark.createDataFrame([(1, "z", 0)], "id int, v string, extra int"), 4)
+    assert sorted(map(tuple, KeyedTable(spark, f"{workdir}/k", ["id"]).read().collect())) == [(1, "z", 0), *want[1:]]
+
+
+def test_incremental_sync_continues_from_its_mark(spark, workdir):
+    t = lambda day: datetime(2026, 3, day)
+    address = lambda rows: rows.selectExpr("'i' as _index", "'t' as _type", "string(id) as _id", "v")
+    store = DocumentStore(spark, f"{workdir}/docs")
+    polls = [[(1, "a", t(1)), (2, "b", t(2))], [(1, "changed, same time", t(1)), (2, "c", t(3))]]
+    for batch_id in (0, 1, 1):
+        rows = spark.createDataFrame(polls[batch_id], "id int, v string, updated_at timestamp_ntz")
+        IncrementalSync(spark, workdir, store).apply(rows, batch_id, address)
+    assert {r._id: r.v for r in store.current().collect()} == {"1": "a", "2": "c"}
+
+
+def test_history_ignores_a_poll_applied_before(spark, workdir):
+    table = spark.read.parquet(f"{data_dir('sf0.001')}/record_polls.parquet")
+    minutes = [r.m for r in table.select(F.date_trunc("minute", "polled_at").alias("m")).distinct().orderBy("m").collect()]
+    for minute in minutes[:3]:
+        rows = table.where(F.date_trunc("minute", "polled_at") == F.lit(minute))
+        assert HistoryStore(spark, workdir).apply(rows, minute)
+        assert not HistoryStore(spark, workdir).apply(rows, minute)
+    got = HistoryStore(spark, workdir).read()
+    assert got.groupBy("id").agg(F.sum(F.col("valid_to").isNull().cast("int")).alias("n")).where("n > 1").count() == 0
+    assert got.where(F.col("valid_to").isNull()).count() == table.where(F.date_trunc("minute", "polled_at") == F.lit(minutes[2])).select("id").distinct().count()

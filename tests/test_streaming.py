@@ -6,7 +6,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from quarry.sinks.store import VersionedTable
+from quarry.sinks.store import KeyedTable
 from quarry.streaming import jobs
 
 
@@ -69,5 +69,17 @@ def test_word_count_stream_equals_batch(spark, workdir):
         if i in (1, 3):
             jobs.start_word_count_stream(spark, watched, table, ckpt, max_files_per_trigger=1).awaitTermination()
     jobs.start_word_count_stream(spark, watched, table, ckpt, max_files_per_trigger=1).awaitTermination()
-    got = dict(VersionedTable(spark, table).read().collect())
+    got = dict(KeyedTable(spark, table, ["word"]).read().collect())
     assert got == {"a": 3, "b": 2, "": 2, "c": 1, "z": 1}
+
+
+def test_snapshots_carry_the_minute_they_were_taken_in(spark, workdir):
+    times = iter([datetime(2026, 3, 6, 9, 0, 59), datetime(2026, 3, 6, 12, 1, 5)])
+    read = lambda s, minute: s.createDataFrame([(1,), (2,), (2,)], "ID int")
+    for _ in range(2):
+        clock = lambda: next(times).replace(tzinfo=timezone.utc)
+        start_snapshot_poll(spark, read, f"{workdir}/out", f"{workdir}/ckpt", clock, trigger={"once": True}).awaitTermination()
+    # a repeated batch keeps its first label
+    assert batch_minute(spark, f"{workdir}/ckpt-minutes", 0, lambda: datetime.now(timezone.utc)).hour == 9
+    rows = snapshot_coverage(read_snapshots(spark, f"{workdir}/out")).orderBy("poll_minute").collect()
+    assert [(r.row_count, r.id_count, r.missed) for r in rows] == [(3, 2, None), (3, 2, 180)]

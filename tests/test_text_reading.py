@@ -41,9 +41,9 @@ def test_only_files_are_skipped_for_their_name(spark, workdir):
         assert sorted(map(tuple, read_text_tree(spark, root).collect())) == want
     table = f"{workdir}/counts"
     start_word_count_stream(spark, f"{workdir}/in", table, f"{workdir}/ckpt").awaitTermination()
-    from quarry.sinks.store import VersionedTable
+    from quarry.sinks.store import KeyedTable
 
-    assert {r.word for r in VersionedTable(spark, table).read().collect()} == {w for n in names for w in n.split(" ")}
+    assert {r.word for r in KeyedTable(spark, table, ["word"]).read().collect()} == {w for n in names for w in n.split(" ")}
 
 
 def test_overlapping_roots_give_each_file_once(spark, workdir):
