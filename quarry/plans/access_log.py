@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import accesslog as L
 from quarry.functions.ipaddr import canonical_client
-from quarry.operators import graph, models, sketches, templates
+from quarry.operators import graph, models, serving, sketches, templates
 from quarry.operators import requests as R
 from quarry.session import staged
 from quarry.sources.tables import load
@@ -35,6 +35,16 @@ def log_unmatched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingested.where(F.array_contains("tags", L.PARSE_FAILURE_TAG)).select(*log.columns, "tags")
 
 
+def requests_in_flight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peak number of requests served at once, per hour."""
+    return serving.requests_in_flight(R.requests(_log(spark, tables_dir)))
+
+
+def console_action_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic in the five minutes before and after each operator action."""
+    return serving.action_impact(load(spark, tables_dir, "console_lines"), R.requests(_log(spark, tables_dir)))
+
+
 def log_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.first_deliveries(_log(spark, tables_dir)).select(
         "path", "byte_offset", "host", "message",

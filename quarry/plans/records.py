@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarry.operators import documents as D
 from quarry.operators import events as E
 from quarry.operators import polls as P
+from quarry.operators.search import bm25_search
 from quarry.sources.tables import load
 
 DEFAULT_AS_OF = "2026-03-06T09:04:30Z"
@@ -120,6 +121,12 @@ def poll_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.key_conflicts(_polls(spark, tables_dir))
 
 
+def record_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most relevant documents for each line typed into the console."""
+    queries = load(spark, tables_dir, "console_lines").select(F.col("message").alias("query"))
+    return bm25_search(load(spark, tables_dir, "index_docs"), queries, ["title", "remark"])
+
+
 def index_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.index_stats(_docs(spark, tables_dir))
 

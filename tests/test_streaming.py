@@ -3,9 +3,11 @@
 import json
 import os
 import time
+from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from quarry.operators.polls import snapshot_coverage
 from quarry.sinks.store import KeyedTable
 from quarry.streaming import jobs
 
@@ -78,8 +80,8 @@ def test_snapshots_carry_the_minute_they_were_taken_in(spark, workdir):
     read = lambda s, minute: s.createDataFrame([(1,), (2,), (2,)], "ID int")
     for _ in range(2):
         clock = lambda: next(times).replace(tzinfo=timezone.utc)
-        start_snapshot_poll(spark, read, f"{workdir}/out", f"{workdir}/ckpt", clock, trigger={"once": True}).awaitTermination()
+        jobs.start_snapshot_poll(spark, read, f"{workdir}/out", f"{workdir}/ckpt", clock, trigger={"once": True}).awaitTermination()
     # a repeated batch keeps its first label
-    assert batch_minute(spark, f"{workdir}/ckpt-minutes", 0, lambda: datetime.now(timezone.utc)).hour == 9
-    rows = snapshot_coverage(read_snapshots(spark, f"{workdir}/out")).orderBy("poll_minute").collect()
+    assert jobs.batch_minute(spark, f"{workdir}/ckpt-minutes", 0, lambda: datetime.now(timezone.utc)).hour == 9
+    rows = snapshot_coverage(jobs.read_snapshots(spark, f"{workdir}/out")).orderBy("poll_minute").collect()
     assert [(r.row_count, r.id_count, r.missed) for r in rows] == [(3, 2, None), (3, 2, 180)]
