@@ -1,31 +1,37 @@
 """Streaming source for log files that grow in place.
 
 Spark's file source treats a file as immutable: bytes appended after it was
-read are never seen.  This source keeps, as its offset, the read position of
-every file under a root (``{path: byte position}``).  A position always sits
-just after a line feed, so a half-written last line is held back until its LF
-arrives.  Each micro-batch reads the byte range between the committed and the
-latest positions; ranges larger than ``maxBytesPerPartition`` are split and
-each piece owns the lines that start inside it, so executors read in parallel.
-
-A file that became shorter than its recorded position was truncated or
-replaced and is read again from the start.  Names starting with '.' or '_'
-are skipped.  Files are opened through ``pyarrow.fs``, so the root may be any
-filesystem URI that executors can reach.
+read are never seen.  This source keeps, as its offset, the size of every file
+under a root (``{path: bytes}``), which the driver learns by listing them.  A
+line belongs to the byte range that holds its line feed, so a half-written last
+line is held back until its end arrives, in whichever batch that is.  Ranges
+larger than ``maxBytesPerPartition`` are split and read in parallel.
+
+A stream starts at the beginning of all files, or with ``startPosition`` "end"
+at their current end.  ``positions``, a JSON object of paths and bytes, says
+where to continue in files that were read before.  Files that appear later are
+read from their beginning.
+
+A file that became shorter than its recorded size was truncated or replaced and
+is read again from the start.  Names starting with '.' or '_' are skipped.
+Files are opened through ``pyarrow.fs``, so the root may be any filesystem URI
+that executors can reach.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 SCHEMA = StructType(
     [StructField("path", StringType()), StructField("byte_offset", LongType()), StructField("message", StringType())]
 )
-_TAIL_CHUNK = 1 << 16
+_BACK = 1 << 16
 _READ_BLOCK = 1 << 23
 
 
@@ -36,104 +42,71 @@ def _filesystem(root: str):
     return filesystem, base.rstrip("/")
 
 
-def _last_line_end(handle, start: int, size: int) -> int:
-    """Position just after the last LF in [start, size), or ``start``."""
-    hi = size
-    while hi > start:
-        lo = max(start, hi - _TAIL_CHUNK)
-        block = handle.read_at(hi - lo, lo)
-        i = block.rfind(b"\n")
-        if i >= 0:
-            return lo + i + 1
-        hi = lo
-    return start
+def _line_start(handle, at: int) -> int:
+    """Start of the line that holds the byte before ``at``, or ``at`` if that ends a line."""
+    while at > 0:
+        lo = max(0, at - _BACK)
+        found = handle.read_at(at - lo, lo).rfind(b"\n")
+        if found >= 0:
+            return lo + found + 1
+        at = lo
+    return 0
 
 
 @dataclass
 class ByteRange(InputPartition):
     path: str
     rel: str
-    lo: int  # lines starting in [lo, hi) belong to this range
+    lo: int  # lines whose line feed lies in [lo, hi) belong to this range
     hi: int
-    end: int  # committed end of complete lines in the file
-    aligned: bool  # lo is known to be a line start
 
 
 class LogTailStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.root = options["path"]
         self.max_bytes = int(options.get("maxBytesPerPartition", 64 << 20))
+        self.from_end = options.get("startPosition", "beginning") == "end"
+        self.positions = json.loads(options.get("positions", "{}"))
 
-    def initialOffset(self) -> dict:
-        return {"files": {}}
-
-    def latestOffset(self) -> dict:
+    def _sizes(self) -> dict[str, int]:
         from pyarrow import fs
 
         filesystem, base = _filesystem(self.root)
-        known = getattr(self, "_known", {})
-        positions = {}
-        for info in filesystem.get_file_info(fs.FileSelector(base, recursive=True, allow_not_found=True)):
-            if info.type != fs.FileType.File:
-                continue
-            rel = info.path[len(base):]
-            if any(part[:1] in (".", "_") for part in rel.split("/") if part):
-                continue
-            prev = known.get(rel, 0)
-            start = 0 if info.size < prev else prev
-            if info.size == start:
-                positions[rel] = start
-                continue
-            with filesystem.open_input_file(info.path) as handle:
-                positions[rel] = _last_line_end(handle, start, info.size)
-        self._known = positions
-        return {"files": positions}
+        listed = filesystem.get_file_info(fs.FileSelector(base, recursive=True, allow_not_found=True))
+        sizes = {x.path[len(base):]: x.size for x in listed if x.type == fs.FileType.File}
+        return {rel: n for rel, n in sizes.items() if not any(part[:1] in (".", "_") for part in rel.split("/") if part)}
+
+    def initialOffset(self) -> dict:
+        return {"files": (self._sizes() if self.from_end else {}) | self.positions}
+
+    def latestOffset(self) -> dict:
+        # the mark makes the first batch differ from the start, so the start is recorded even without new lines
+        return {"files": self._sizes(), "followed": True}
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
         _, base = _filesystem(self.root)
-        before = start.get("files", {})
         parts: list[InputPartition] = []
-        for rel, stop in sorted(end.get("files", {}).items()):
-            begin = before.get(rel, 0)
-            if stop < begin:  # truncated or replaced since the last batch
-                begin = 0
-            lo = begin
-            while lo < stop:
-                hi = min(stop, lo + self.max_bytes)
-                parts.append(ByteRange(base + rel, rel, lo, hi, stop, lo == begin))
-                lo = hi
+        for rel, stop in sorted(end["files"].items()):
+            lo = start["files"].get(rel, 0)
+            if stop < lo:  # truncated or replaced since the last batch
+                lo = 0
+            parts += [ByteRange(base + rel, rel, at, min(stop, at + self.max_bytes)) for at in range(lo, stop, self.max_bytes)]
         return parts
 
-    def read(self, partition: ByteRange) -> Iterator[tuple]:
+    def read(self, partition: ByteRange) -> Iterator[pa.RecordBatch]:
         filesystem, _ = _filesystem(self.root)
         with filesystem.open_input_file(partition.path) as handle:
-            pos = partition.lo
-            if not partition.aligned:
-                # Skip the line that started before this range.
-                prev = handle.read_at(1, pos - 1)
-                if prev != b"\n":
-                    while pos < partition.end:
-                        block = handle.read_at(min(_READ_BLOCK, partition.end - pos), pos)
-                        i = block.find(b"\n")
-                        if i >= 0:
-                            pos += i + 1
-                            break
-                        pos += len(block)
-            rest = b""
-            line_start = pos
-            while pos < partition.end and line_start < partition.hi:
-                block = handle.read_at(min(_READ_BLOCK, partition.end - pos), pos)
-                if not block:
-                    break
-                pos += len(block)
-                data = rest + block
-                lines = data.split(b"\n")
-                rest = lines.pop()
-                for raw in lines:
-                    if line_start >= partition.hi:
-                        return
-                    yield (partition.rel, line_start, raw.decode("utf-8", "replace"))
-                    line_start += len(raw) + 1
+            start = _line_start(handle, partition.lo)
+            rest = handle.read_at(partition.lo - start, start)
+            for at in range(partition.lo, partition.hi, _READ_BLOCK):
+                *lines, rest = (rest + handle.read_at(min(_READ_BLOCK, partition.hi - at), at)).split(b"\n")
+                offsets = []
+                for line in lines:
+                    offsets.append(start)
+                    start += len(line) + 1
+                texts = pa.array([line.decode("utf-8", "replace") for line in lines], pa.string())
+                columns = [pa.repeat(pa.scalar(partition.rel, pa.string()), len(lines)), pa.array(offsets, pa.int64()), texts]
+                yield pa.record_batch(columns, ["path", "byte_offset", "message"])
 
     def commit(self, end: dict) -> None:
         pass

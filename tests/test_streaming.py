@@ -85,3 +85,17 @@ def test_snapshots_carry_the_minute_they_were_taken_in(spark, workdir):
     assert jobs.batch_minute(spark, f"{workdir}/ckpt-minutes", 0, lambda: datetime.now(timezone.utc)).hour == 9
     rows = snapshot_coverage(jobs.read_snapshots(spark, f"{workdir}/out")).orderBy("poll_minute").collect()
     assert [(r.row_count, r.id_count, r.missed) for r in rows] == [(3, 2, None), (3, 2, 180)]
+
+
+def test_following_from_the_end_records_its_start(spark, workdir):
+    logs, sink, ckpt = f"{workdir}/logs", f"{workdir}/sink", f"{workdir}/ckpt"
+    # Made-up log lines.
+    _append(f"{logs}/a.log", b"old\nhalf")
+    _append(f"{logs}/b.log", b"read\nnot read\n")
+    start = {"start_position": "end", "positions": {"/b.log": 14}}
+    jobs.start_log_ingest(spark, logs, sink, ckpt, **start).awaitTermination()
+    _append(f"{logs}/a.log", b" a line\nnew\n")
+    _append(f"{logs}/c.log", b"later\n")
+    jobs.start_log_ingest(spark, logs, sink, ckpt, max_bytes_per_partition=3, **start).awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(sink).select("path", "byte_offset", "message").collect()))
+    assert got == [("/a.log", 4, "half a line"), ("/a.log", 16, "new"), ("/c.log", 0, "later")]
