@@ -2,10 +2,17 @@
 
 Spark's file source treats a file as immutable: bytes appended after it was
 read are never seen.  This source keeps, as its offset, the size of every file
-under a root (``{path: bytes}``), which the driver learns by listing them.  A
-line belongs to the byte range that holds its line feed, so a half-written last
-line is held back until its end arrives, in whichever batch that is.  Ranges
-larger than ``maxBytesPerPartition`` are split and read in parallel.
+under a root, which the driver learns by listing them.  A line belongs to the
+byte range that holds its line feed, so a half-written last line is held back
+until its end arrives, in whichever batch that is.  Ranges larger than
+``maxBytesPerPartition`` are split and read in parallel.
+
+On a local or mounted root a file is known by its file number, which a rename
+keeps.  So a log that rotation renamed is read on from where it was left, also
+if the rename falls between planning and reading a batch, and its successor is
+read from the start.  ``path`` is the live name: the file's name without what
+``rotatedSuffix`` matches at its end.  Other filesystems give no such number;
+there a file is known by its path, and renamed logs have to leave the root.
 
 A stream starts at the beginning of all files, or with ``startPosition`` "end"
 at their current end.  ``positions``, a JSON object of paths and bytes, says
@@ -14,13 +21,15 @@ read from their beginning.
 
 A file that became shorter than its recorded size was truncated or replaced and
 is read again from the start.  Names starting with '.' or '_' are skipped.
-Files are opened through ``pyarrow.fs``, so the root may be any filesystem URI
-that executors can reach.
+Files elsewhere are opened through ``pyarrow.fs``, so the root may be any
+filesystem URI that executors can reach.
 """
 
 from __future__ import annotations
 
 import json
+import os
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -33,6 +42,8 @@ SCHEMA = StructType(
 )
 _BACK = 1 << 16
 _READ_BLOCK = 1 << 23
+# A number or a date after the live name, as in app.log.1 and app.log-20260302.
+ROTATED_SUFFIX = r"\.\d+|-\d{8}"
 
 
 def _filesystem(root: str):
@@ -42,6 +53,40 @@ def _filesystem(root: str):
     return filesystem, base.rstrip("/")
 
 
+def _local_files(base: str) -> dict[str, list[int]]:
+    """Size and file number of every file below ``base``, by path."""
+    found = {}
+    for folder, _, names in os.walk(base):
+        for name in names:
+            path = os.path.join(folder, name)
+            try:
+                stat = os.stat(path)
+            except FileNotFoundError:  # renamed or deleted since its folder was listed
+                continue
+            found[path[len(base):]] = [stat.st_size, stat.st_ino]
+    return found
+
+
+def _numbers(files: dict[str, list[int]]) -> dict[str, int]:
+    return {path: number for path, (_, number) in files.items()}
+
+
+def _open(filesystem, path: str, number: int):
+    """The file planned as ``path``, wherever a rename has put it in its folder."""
+    if not number:
+        return filesystem.open_input_file(path)
+    folder = os.path.dirname(path)
+    for candidate in (path, *(entry.path for entry in os.scandir(folder) if entry.inode() == number)):
+        try:
+            handle = open(candidate, "rb")
+        except FileNotFoundError:
+            continue
+        if os.fstat(handle.fileno()).st_ino == number:
+            return pa.PythonFile(handle, mode="r")
+        handle.close()
+    raise FileNotFoundError(f"{path} was deleted before it was read to its end")
+
+
 def _line_start(handle, at: int) -> int:
     """Start of the line that holds the byte before ``at``, or ``at`` if that ends a line."""
     while at > 0:
@@ -56,7 +101,8 @@ def _line_start(handle, at: int) -> int:
 @dataclass
 class ByteRange(InputPartition):
     path: str
-    rel: str
+    number: int  # 0 where the filesystem has no file numbers
+    live: str
     lo: int  # lines whose line feed lies in [lo, hi) belong to this range
     hi: int
 
@@ -67,35 +113,59 @@ class LogTailStreamReader(DataSourceStreamReader):
         self.max_bytes = int(options.get("maxBytesPerPartition", 64 << 20))
         self.from_end = options.get("startPosition", "beginning") == "end"
         self.positions = json.loads(options.get("positions", "{}"))
+        self.rotated = re.compile(f"(?:{options.get('rotatedSuffix', ROTATED_SUFFIX)})\\Z")
 
-    def _sizes(self) -> dict[str, int]:
+    def _files(self) -> dict[str, list[int]]:
+        """Size and file number of every followed file, by path below the root."""
         from pyarrow import fs
 
         filesystem, base = _filesystem(self.root)
-        listed = filesystem.get_file_info(fs.FileSelector(base, recursive=True, allow_not_found=True))
-        sizes = {x.path[len(base):]: x.size for x in listed if x.type == fs.FileType.File}
-        return {rel: n for rel, n in sizes.items() if not any(part[:1] in (".", "_") for part in rel.split("/") if part)}
+        if isinstance(filesystem, fs.LocalFileSystem):
+            files, again = _local_files(base), _local_files(base)
+            while _numbers(files) != _numbers(again):  # a rename during the listing can hide a file
+                files, again = again, _local_files(base)
+        else:
+            listed = filesystem.get_file_info(fs.FileSelector(base, recursive=True, allow_not_found=True))
+            files = {x.path[len(base):]: [x.size, 0] for x in listed if x.type == fs.FileType.File}
+        return {rel: f for rel, f in files.items() if not any(part[:1] in (".", "_") for part in rel.split("/") if part)}
+
+    def _live(self, rel: str) -> str:
+        folder, _, name = rel.rpartition("/")
+        return f"{folder}/{self.rotated.sub('', name) or name}"
 
     def initialOffset(self) -> dict:
-        return {"files": (self._sizes() if self.from_end else {}) | self.positions}
+        files = self._files()
+        read_before = {rel: [at, files.get(rel, [0, 0])[1]] for rel, at in self.positions.items()}
+        return {"files": (files if self.from_end else {}) | read_before}
 
     def latestOffset(self) -> dict:
         # the mark makes the first batch differ from the start, so the start is recorded even without new lines
-        return {"files": self._sizes(), "followed": True}
+        return {"files": self._files(), "followed": True}
+
+    def _left_at(self, rel: str, number: int, start: dict[str, list[int]], by_number: dict[int, str]) -> int:
+        """How far the file at ``rel`` was read before."""
+        size, known = start.get(rel, (0, None))
+        if known in (0, number):
+            return size
+        before, live = by_number.get(number), self._live(rel)
+        # the number of a deleted file is given again, so only a log renamed within its live name counts
+        return start[before][0] if before and rel != live and self._live(before) == live else 0
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
         _, base = _filesystem(self.root)
+        by_number = {number: rel for rel, (_, number) in start["files"].items() if number}
         parts: list[InputPartition] = []
-        for rel, stop in sorted(end["files"].items()):
-            lo = start["files"].get(rel, 0)
+        for rel, (stop, number) in sorted(end["files"].items()):
+            lo = self._left_at(rel, number, start["files"], by_number)
             if stop < lo:  # truncated or replaced since the last batch
                 lo = 0
-            parts += [ByteRange(base + rel, rel, at, min(stop, at + self.max_bytes)) for at in range(lo, stop, self.max_bytes)]
+            for at in range(lo, stop, self.max_bytes):
+                parts.append(ByteRange(base + rel, number, self._live(rel), at, min(stop, at + self.max_bytes)))
         return parts
 
     def read(self, partition: ByteRange) -> Iterator[pa.RecordBatch]:
         filesystem, _ = _filesystem(self.root)
-        with filesystem.open_input_file(partition.path) as handle:
+        with _open(filesystem, partition.path, partition.number) as handle:
             start = _line_start(handle, partition.lo)
             rest = handle.read_at(partition.lo - start, start)
             for at in range(partition.lo, partition.hi, _READ_BLOCK):
@@ -105,7 +175,7 @@ class LogTailStreamReader(DataSourceStreamReader):
                     offsets.append(start)
                     start += len(line) + 1
                 texts = pa.array([line.decode("utf-8", "replace") for line in lines], pa.string())
-                columns = [pa.repeat(pa.scalar(partition.rel, pa.string()), len(lines)), pa.array(offsets, pa.int64()), texts]
+                columns = [pa.repeat(pa.scalar(partition.live, pa.string()), len(lines)), pa.array(offsets, pa.int64()), texts]
                 yield pa.record_batch(columns, ["path", "byte_offset", "message"])
 
     def commit(self, end: dict) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.operators.polls import snapshot_coverage
 from quarry.sinks.store import KeyedTable
 from quarry.streaming import jobs
+from quarry.streaming.logtail import LogTailStreamReader
 
 
 def _append(path, data: bytes):
@@ -99,3 +100,30 @@ def test_following_from_the_end_records_its_start(spark, workdir):
     jobs.start_log_ingest(spark, logs, sink, ckpt, max_bytes_per_partition=3, **start).awaitTermination()
     got = sorted(map(tuple, spark.read.parquet(sink).select("path", "byte_offset", "message").collect()))
     assert got == [("/a.log", 4, "half a line"), ("/a.log", 16, "new"), ("/c.log", 0, "later")]
+
+
+def test_rotated_logs_are_read_on_and_successors_from_the_start(spark, workdir):
+    logs, sink, ckpt = f"{workdir}/logs", f"{workdir}/sink", f"{workdir}/ckpt"
+    # Made-up log lines; the successors begin like the files before them and outgrow them.
+    _append(f"{logs}/a.log", b"same\none\nha")
+    jobs.start_log_ingest(spark, logs, sink, ckpt).awaitTermination()
+    _append(f"{logs}/a.log", b"lf\n")
+    os.rename(f"{logs}/a.log", f"{logs}/a.log.1")
+    _append(f"{logs}/a.log", b"same\none\nhalf\nlonger\n")
+    jobs.start_log_ingest(spark, logs, sink, ckpt).awaitTermination()
+    os.rename(f"{logs}/a.log.1", f"{logs}/a.log.2")
+    os.rename(f"{logs}/a.log", f"{logs}/a.log.1")
+    _append(f"{logs}/a.log.1", b"end\n")
+    jobs.start_log_ingest(spark, logs, sink, ckpt).awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(sink).select("path", "byte_offset", "message").collect()))
+    first = [("/a.log", 0, "same"), ("/a.log", 5, "one"), ("/a.log", 9, "half")]
+    assert got == sorted([*first, *first, ("/a.log", 14, "longer"), ("/a.log", 21, "end")])
+
+
+def test_a_log_renamed_after_planning_is_still_read(workdir):
+    reader = LogTailStreamReader({"path": f"{workdir}/logs"})
+    _append(f"{workdir}/logs/a.log", b"planned\n")
+    batch = reader.partitions({"files": {}}, reader.latestOffset())
+    os.rename(f"{workdir}/logs/a.log", f"{workdir}/logs/a.log.1")
+    _append(f"{workdir}/logs/a.log", b"another line\n")
+    assert [r["message"] for part in batch for rows in reader.read(part) for r in rows.to_pylist()] == ["planned"]
