@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,6 +120,29 @@ def list_text_tree(spark: SparkSession, *roots: str, base: str | None = None) ->
     return reduce(DataFrame.union, (x.select(path).where(new) for x, (_, new) in zip(listed, scans, strict=True)), paths)
 
 
+def text_file_states(spark: SparkSession, root: str) -> DataFrame:
+    """``uri``, ``path`` below ``root``, ``size`` and ``modified`` of each file
+    that ``read_text_tree`` reads; their contents are not read."""
+    root = _absolute(spark, root)
+    patterns = _existing(spark, root)
+    if not patterns:
+        return spark.createDataFrame([], "uri string, path string, size bigint, modified timestamp")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(patterns)
+    return files.select(
+        F.col("_metadata.file_path").alias("uri"), file_path(F.col("_metadata.file_path"), root).alias("path"),
+        F.col("length").alias("size"), F.col("modificationTime").alias("modified"),
+    ).where(~T.is_hidden_name(F.col("path")))
+
+
+def read_text_files(spark: SparkSession, uris: list[str], base: str) -> DataFrame:
+    """The lines of single files, as ``read_text_tree`` gives them with ``base``."""
+    if not uris:
+        return spark.createDataFrame([], "path string, value string")
+    names = [WILDCARDS.sub(lambda found: "\\" + found[0], unquote(uri)) for uri in uris]
+    path = file_path(F.col("_metadata.file_path"), _absolute(spark, base)).alias("path")
+    return spark.read.text(names).select(path, T.decode_utf8(F.col("value").cast("binary")).alias("value"))
+
+
 def readable_files(files: DataFrame) -> DataFrame:
     """Files not skipped for their name, with ``text`` decoded (BOM dropped)."""
     kept = files.where(~T.is_hidden_name(F.col("path")))
