@@ -86,10 +86,8 @@ def extract_field(message: Column, name: str) -> Column:
 
 
 def failure_tags(client_ip: Column) -> Column:
-    """``['_grokparsefailure']`` for an unmatched line, an empty array otherwise."""
-    return F.when(client_ip.isNull(), F.array(F.lit(PARSE_FAILURE_TAG))).otherwise(
-        F.array().cast("array<string>")
-    )
+    """``['_grokparsefailure']`` for an unmatched line, NULL otherwise."""
+    return F.when(client_ip.isNull(), F.array(F.lit(PARSE_FAILURE_TAG)))
 
 
 _EVENT_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z) "
