@@ -15,11 +15,12 @@ from functools import lru_cache
 from math import log10
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+
+from quarry.session import staged
 
 # Words of host names that tell of unwanted content.
 BLOCKED_WORDS = """
@@ -35,8 +36,6 @@ PRIOR = 1000.0
 # The commonest words of the pages make up the segmentation's word list.
 LEXICON_WORDS = 20_000
 LONGEST_WORD = 24
-# Words are counted in this many slots, which bounds the model at any size of the input.
-SLOTS = 1 << 16
 
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -130,36 +129,40 @@ class Segmenter:
         return parts + ["/" + ("0" if w.isdigit() else w) for w in re.findall(r"[a-z]+|[0-9]+", path.lower())]
 
 
-def _slot(word: str) -> int:
-    return xxhash.xxh32_intdigest(word) % SLOTS
+def address_words(addresses: DataFrame, frequencies: dict[str, int]) -> DataFrame:
+    """``addresses`` with the ``words`` of their ``host`` and ``path``; each task builds the segmenter once."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segmenter = Segmenter(frequencies)
+        for batch in batches:
+            parts = zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), strict=True)
+            words = pa.array([segmenter.words(*a) for a in parts], pa.list_(pa.string()))
+            yield pa.record_batch([*batch.columns, words], [*batch.schema.names, "words"])
 
-def _pieces(frequencies: dict[str, int], rows: DataFrame, schema: str, fold) -> DataFrame:
-    """``fold(segmenter, batches)`` over rows; each task builds the segmenter once."""
-    return rows.mapInArrow(lambda batches: fold(Segmenter(frequencies), batches), schema)
+    return addresses.mapInArrow(run, StructType([*addresses.schema, StructField("words", ArrayType(StringType()))]))
 
 
-def fit_weights(decided: DataFrame, frequencies: dict[str, int]) -> np.ndarray:
-    """Log odds of each word slot, above 0 for blocked, from ``(host, path, verdict)`` rows."""
+def fit_weights(decided: DataFrame) -> DataFrame:
+    """``(word, weight)``: log odds, above 0 for blocked, from ``(words, verdict, n)`` rows that stand for ``n`` pages each."""
+    blocked = F.when(F.col("verdict") == "block", F.col("n")).otherwise(0)
+    allowed = F.col("n") - blocked
+    size = F.size("words")
+    all_blocked, all_allowed = (x or 0 for x in decided.agg(F.sum(size * blocked), F.sum(size * allowed)).first())
+    words = decided.select(F.explode("words").alias("word"), blocked.alias("blocked"), allowed.alias("allowed"))
+    counts = words.groupBy("word").agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed"))
+    expected = PRIOR * (F.col("blocked") + F.col("allowed")) / max(1, all_blocked + all_allowed)
+    odds = (F.col("blocked") + expected) / (all_blocked + PRIOR) / ((F.col("allowed") + expected) / (all_allowed + PRIOR))
+    return counts.select("word", F.log(odds).alias("weight"))
 
-    def fold(segmenter: Segmenter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, SLOTS), np.int64)
-        for batch in batches:
-            for host, path, verdict in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                np.add.at(counts[int(verdict == "block")], [_slot(w) for w in segmenter.words(host, path)], 1)
-        blocked, slots = np.nonzero(counts)
-        yield pa.record_batch([pa.array(blocked), pa.array(slots), pa.array(counts[blocked, slots])], ["blocked", "slot", "n"])
-
-    sums = _pieces(frequencies, decided.select("host", "path", "verdict"), "blocked long, slot long, n long", fold)
-    counts = np.zeros((2, SLOTS))
-    for r in sums.groupBy("blocked", "slot").agg(F.sum("n").alias("n")).collect():  # two rows a slot at most
-        counts[r["blocked"], r["slot"]] = r["n"]
-    both = counts.sum(axis=0) / max(1, counts.sum())
-    shares = (counts + PRIOR * both) / (counts.sum(axis=1, keepdims=True) + PRIOR)
-    weights = np.log(np.divide(shares[1], shares[0], out=np.ones(SLOTS), where=both > 0))
-    for word in BLOCKED_WORDS.split():
-        weights[_slot(word)] = max(weights[_slot(word)], STATED_WEIGHT)
-    return weights
+
+def address_scores(addresses: DataFrame, weights: DataFrame) -> DataFrame:
+    """``(host, path, score)`` of the addresses that have words: the sum of their words' weights."""
+    learned = F.coalesce("weight", F.lit(0.0))
+    stated = F.col("word").isin(*BLOCKED_WORDS.split())
+    weight = F.when(stated, F.greatest(learned, F.lit(STATED_WEIGHT))).otherwise(learned)
+    words = addresses.select("host", "path", F.explode("words").alias("word")).join(weights, "word", "left")
+    # Decimals add up to the same sum in any order.
+    return words.groupBy("host", "path").agg(F.sum(weight.cast("decimal(18,12)")).cast("double").alias("score"))
 
 
 def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col: str = "url", text_col: str = "html") -> DataFrame:
@@ -173,24 +176,21 @@ def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
     host, path = host_and_path(F.col(url_col))
     parts = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
     h, p = F.col("host"), F.col("path")
-    ruled = parts.select(
+    ruled = parts.groupBy("host", "path").agg(F.count("*").alias("n")).select(
         "*",
         matching_rule(rules, h, p, lambda r: r.text).alias("rule"),
         matching_rule(rules, h, p, lambda r: r.verdict).alias("verdict"),
     )
-    frequencies = word_frequencies(pages, text_col)
-    weights = fit_weights(ruled.where(F.col("verdict").isNotNull()), frequencies)
-    kind = ruled.schema["id"].dataType.simpleString()
-
-    def fold(segmenter: Segmenter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = [segmenter.words(*a) for a in zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), strict=True)]
-            scores = [float(sum(weights[_slot(w)] for w in ws)) for ws in words]
-            verdicts = [v or ("block" if s > BLOCK_ABOVE else "allow") for v, s in zip(batch.column("verdict").to_pylist(), scores, strict=True)]
-            columns = [*(batch.column(c) for c in ("id", "host", "path", "rule")), pa.array(verdicts, pa.string())]
-            columns += [pa.array([" ".join(ws) for ws in words], pa.string()), pa.array(scores, pa.float64())]
-            yield pa.record_batch(columns, [id_col, "host", "path", "rule", "verdict", "words", "score"])
-
-    return _pieces(
-        frequencies, ruled, f"`{id_col}` {kind}, host string, path string, rule string, verdict string, words string, score double", fold
+    addresses = staged(address_words(ruled, word_frequencies(pages, text_col)), "addresses")
+    weights = fit_weights(addresses.where(F.col("verdict").isNotNull()))
+    score = F.coalesce("score", F.lit(0.0))
+    judged = addresses.join(address_scores(addresses, weights), ["host", "path"], "left").select(
+        "host",
+        "path",
+        "rule",
+        F.coalesce("verdict", F.when(score > BLOCK_ABOVE, "block").otherwise("allow")).alias("verdict"),
+        F.array_join("words", " ").alias("words"),
+        score.alias("score"),
     )
+    found = parts.join(judged, ["host", "path"], "left")
+    return found.select(F.col("id").alias(id_col), "host", "path", "rule", "verdict", "words", "score")

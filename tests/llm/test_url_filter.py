@@ -38,6 +38,16 @@ def test_words_of_unruled_hosts_decide(spark):
     assert [got[i].verdict for i in (900, 901, 902)] == ["block", "allow", "allow"]
 
 
+def test_listed_words_weigh_on_no_other_word(spark):
+    paths = ["alaska", "performances", "network", "stats", "pizza", "birds"]
+    rows = [(i, f"http://garden.net/{w}", "the garden network has stats of pizza") for i, w in enumerate(paths)]
+    rows += [(10 + i, f"http://{w}.net/", "") for i, w in enumerate(paths)] + [(20, "http://warez.net/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r for r in url_filter.judge(pages, RULES).collect()}
+    assert [i for i, r in got.items() if r.verdict == "block"] == [20]
+    assert got[20].score >= url_filter.STATED_WEIGHT and got[0].score == 0
+
+
 def test_segmentation_is_the_likeliest():
     segmenter = Segmenter({"a": 50, "ab": 30, "b": 20, "ba": 40, "bab": 5, "abba": 1})
     cost = lambda words: sum(segmenter.costs.get(w, segmenter.unknown + 2 * len(w)) for w in words)
