@@ -1,8 +1,8 @@
 """Allow or block pages by their address.
 
 Stated rules decide first.  Other addresses are judged by their words: host
-names are split into words by the likeliest segmentation under word frequencies
-of the pages' own text, and a multinomial naive Bayes model scores the words of
+names are split into words by the likeliest segmentation under the
+frequencies of all words of the pages' own text, and a multinomial naive Bayes model scores the words of
 host and path.  The model learns from the addresses that rules decide and from
 a stated list of words that blocked sites tend to have.
 """
@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from math import log10
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from quarry.session import staged
 
@@ -33,9 +32,9 @@ STATED_WEIGHT = 8.0
 # Words that each class has beforehand, shared out as in both together; a word never seen is neutral.
 PRIOR = 1000.0
 
-# The commonest words of the pages make up the segmentation's word list.
-LEXICON_WORDS = 20_000
 LONGEST_WORD = 24
+# Words up to this length are in most host names and too few to fill memory, so every task holds them all.
+SHORT_WORD = 3
 
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -69,8 +68,8 @@ def matching_rule(rules: list[Rule], host: Column, path: Column, value) -> Colum
     return out.cast("string")
 
 
-def word_frequencies(pages: DataFrame, text_col: str = "html") -> dict[str, int]:
-    """The ``LEXICON_WORDS`` commonest words of all pages' text, tags left out."""
+def word_frequencies(pages: DataFrame, text_col: str = "html") -> DataFrame:
+    """``(word, n)``: how often each word is in all pages' text, tags left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, int] = {}
@@ -89,30 +88,37 @@ def word_frequencies(pages: DataFrame, text_col: str = "html") -> dict[str, int]
         yield flush()
 
     words = pages.select(text_col).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    usable = words.where(F.length("word") <= LONGEST_WORD)
-    return {r["word"]: r["n"] for r in usable.orderBy(F.desc("n"), "word").limit(LEXICON_WORDS).collect()}
+    return words.where(F.length("word") <= LONGEST_WORD)
 
 
 class Segmenter:
-    """Splits joined words where their frequencies make it likeliest (Viterbi)."""
+    """Splits joined words where their frequencies make it likeliest (Viterbi).
 
-    def __init__(self, frequencies: dict[str, int]):
+    ``frequencies`` may leave words out that ``split`` is given later; ``total``
+    and ``most`` are then the sum and the largest of all frequencies.
+    """
+
+    def __init__(self, frequencies: dict[str, int], total: int = 0, most: int = 0):
         counts = dict(frequencies)
-        usual = max(counts.values(), default=1) / 1000 + 1
+        held = sum(counts.values())
+        usual = max(most, *counts.values(), 1) / 1000 + 1
         for word in BLOCKED_WORDS.split():
             counts[word] = max(counts.get(word, 0), usual)
-        total = sum(counts.values())
-        self.costs = {w: -log10(n / total) for w, n in counts.items()}
-        self.unknown = log10(total) + 1
-        self.split = lru_cache(maxsize=100_000)(self._split)
+        self.total = max(total, held) - held + sum(counts.values())
+        self.costs = {w: self.cost(n) for w, n in counts.items()}
+        self.unknown = log10(self.total) + 1
+
+    def cost(self, n: float) -> float:
+        return -log10(n / self.total)
 
-    def _split(self, name: str) -> tuple[str, ...]:
+    def split(self, name: str, others: dict[str, int] | None = None) -> tuple[str, ...]:
         """Words of a name of letters; letters that no word covers cost the more the longer they run."""
+        costs = {w: self.cost(n) for w, n in (others or {}).items()} | self.costs
         best: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(name) + 1):
             best.append(
                 min(
-                    (best[start][0] + self.costs.get(name[start:end], self.unknown + 2 * (end - start)), start)
+                    (best[start][0] + costs.get(name[start:end], self.unknown + 2 * (end - start)), start)
                     for start in range(max(0, end - LONGEST_WORD), end)
                 )
             )
@@ -123,23 +129,55 @@ class Segmenter:
             end = start
         return tuple(reversed(words))
 
-    def words(self, host: str, path: str) -> list[str]:
-        """Words of a host, those of a path marked by a slash; numbers count as one word."""
-        parts = [w for run in re.findall(r"[a-z]+|[0-9]+", host) for w in (self.split(run) if run.isalpha() else ("0",))]
-        return parts + ["/" + ("0" if w.isdigit() else w) for w in re.findall(r"[a-z]+|[0-9]+", path.lower())]
 
+def longer_parts(name: str) -> set[str]:
+    """Every part of a name that can be a word and is longer than ``SHORT_WORD``."""
+    return {
+        name[start:end]
+        for start in range(len(name))
+        for end in range(start + SHORT_WORD + 1, min(len(name), start + LONGEST_WORD) + 1)
+    }
 
-def address_words(addresses: DataFrame, frequencies: dict[str, int]) -> DataFrame:
-    """``addresses`` with the ``words`` of their ``host`` and ``path``; each task builds the segmenter once."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(frequencies)
+def split_names(names: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """``(name, words)`` for distinct names of letters, split with every counted word that is in them."""
+    held = F.length("word") <= SHORT_WORD
+    total, most = (x or 0 for x in frequencies.agg(F.sum("n"), F.max("n")).first())
+    common = frequencies.where(held | F.col("word").isin(*BLOCKED_WORDS.split()))
+    segmenter = Segmenter({r["word"]: r["n"] for r in common.collect()}, total, most)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = zip(batch.column("host").to_pylist(), batch.column("path").to_pylist(), strict=True)
-            words = pa.array([segmenter.words(*a) for a in parts], pa.list_(pa.string()))
-            yield pa.record_batch([*batch.columns, words], [*batch.schema.names, "words"])
+            names = batch.column(0)
+            parts = pa.array([list(longer_parts(name)) for name in names.to_pylist()], pa.list_(pa.string()))
+            yield pa.record_batch([names.take(pc.list_parent_indices(parts)), parts.flatten()], ["name", "word"])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, found = (c.to_pylist() for c in batch.columns)
+            words = [segmenter.split(n, {f["word"]: f["n"] for f in fs or ()}) for n, fs in zip(names, found, strict=True)]
+            yield pa.record_batch([batch.column(0), pa.array(words, pa.list_(pa.string()))], ["name", "words"])
+
+    parts = names.mapInArrow(cut, "name string, word string").join(frequencies.where(~held), "word")
+    found = parts.groupBy("name").agg(F.collect_list(F.struct("word", "n")).alias("found"))
+    return names.join(found, "name", "left").select("name", "found").mapInArrow(split, "name string, words array<string>")
+
+
+def host_words(hosts: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """``(host, host_words)`` for distinct hosts with letters or digits; numbers count as one word."""
+    runs = hosts.select("host", F.posexplode(F.regexp_extract_all("host", F.lit("([a-z]+|[0-9]+)"))).alias("at", "name"))
+    names = runs.where(F.col("name") >= "a").select("name").distinct()
+    words = F.coalesce("words", F.array(F.lit("0")))
+    placed = runs.join(split_names(names, frequencies), "name", "left").groupBy("host").agg(
+        F.array_sort(F.collect_list(F.struct("at", words.alias("words")))).alias("runs")
+    )
+    return placed.select("host", F.flatten("runs.words").alias("host_words"))
+
 
-    return addresses.mapInArrow(run, StructType([*addresses.schema, StructField("words", ArrayType(StringType()))]))
+def path_words(path: Column) -> Column:
+    """Words of a path, marked by a slash; numbers count as one word."""
+    runs = F.regexp_extract_all(F.lower(path), F.lit("([a-z]+|[0-9]+)"))
+    return F.transform(runs, lambda w: F.concat(F.lit("/"), F.when(w < "a", "0").otherwise(w)))
 
 
 def fit_weights(decided: DataFrame) -> DataFrame:
@@ -181,7 +219,10 @@ def judge(pages: DataFrame, rules: list[Rule], id_col: str = "page_id", url_col:
         matching_rule(rules, h, p, lambda r: r.text).alias("rule"),
         matching_rule(rules, h, p, lambda r: r.verdict).alias("verdict"),
     )
-    addresses = staged(address_words(ruled, word_frequencies(pages, text_col)), "addresses")
+    frequencies = staged(word_frequencies(pages, text_col), "word-frequencies")
+    of_host = host_words(ruled.select("host").distinct(), frequencies)
+    words = F.concat(F.coalesce("host_words", F.array().cast("array<string>")), path_words(p)).alias("words")
+    addresses = staged(ruled.join(of_host, "host", "left").select(*ruled.columns, words), "addresses")
     weights = fit_weights(addresses.where(F.col("verdict").isNotNull()))
     score = F.coalesce("score", F.lit(0.0))
     judged = addresses.join(address_scores(addresses, weights), ["host", "path"], "left").select(

@@ -48,6 +48,18 @@ def test_listed_words_weigh_on_no_other_word(spark):
     assert got[20].score >= url_filter.STATED_WEIGHT and got[0].score == 0
 
 
+def test_rare_words_of_hosts_stay_whole(spark):
+    letters = "bcdfghjklmnpqrstvwxyz"
+    common = " ".join(f"{a}{b}{c}{d}" for a, b, c, d in product(letters[:12], repeat=4))
+    rows = [(0, "http://www.adsorption.net/", f"<p>{common}</p>"), (1, "http://farmstead7.net/", common)]
+    rows += [(2, "http://cheapfarm.net/", "adsorption at the farmstead")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r for r in url_filter.judge(pages, RULES).collect()}
+    assert "adsorption" in got[0].words.split() and got[1].words.startswith("farmstead 0 ")
+    assert got[2].words.startswith("cheap farm ")
+    assert [got[i].verdict for i in range(3)] == ["allow", "allow", "block"]
+
+
 def test_segmentation_is_the_likeliest():
     segmenter = Segmenter({"a": 50, "ab": 30, "b": 20, "ba": 40, "bab": 5, "abba": 1})
     cost = lambda words: sum(segmenter.costs.get(w, segmenter.unknown + 2 * len(w)) for w in words)
