@@ -4,13 +4,14 @@ A clean text uses character classes and common words about as often as other
 texts of its language.  Two histograms are taken of each text and compared with
 references, which are the mean histograms of all sound documents of a language.
 The Jensen-Shannon distance (0 alike, 1 disjoint) to the nearest language
-decides.  Short texts have rough histograms, so each comparison has a minimum
+decides.  A document whose own language has no reference is judged by its
+repetitions alone.  Short texts have rough histograms, so each comparison has a minimum
 length below which it is left out.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The commonest words of each language.
+# The commonest words of some languages; texts of others are told by their characters and by the lack of these.
 COMMON_WORDS = {
     "en": "the of and to in a is that for it as was with be by on not he his are this at from or have an they which",
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat",
@@ -128,13 +129,13 @@ References = dict[str, tuple[np.ndarray, np.ndarray]]
 
 
 def fit_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> References:
-    """Mean histograms of each known language over all its documents that are sound and long enough.
+    """Mean histograms of each language of the table over all its documents that are sound and long enough.
 
     Only sums leave the executors: a row for each language and histogram slot.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {lang: np.zeros(_SLOTS + 1) for lang in COMMON_WORDS}
+        sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_SLOTS + 1))
         for batch in batches:
             for lang, text in zip(batch.column(0), batch.column(1), strict=True):
                 counts, histogram = measure(text.as_py())
@@ -142,13 +143,12 @@ def fit_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
                 if sound and counts[0] >= MIN_WORDS_COMPARED:
                     sums[lang.as_py()] += np.concatenate(([1], *_shares(histogram)))
         for lang, total in sums.items():
-            if total[0]:
-                yield pa.record_batch(
-                    [pa.array([lang] * len(total)), pa.array(np.arange(len(total))), pa.array(total)],
-                    ["lang", "slot", "total"],
-                )
+            yield pa.record_batch(
+                [pa.array([lang] * len(total)), pa.array(np.arange(len(total))), pa.array(total)],
+                ["lang", "slot", "total"],
+            )
 
-    rows = docs.where(F.col(lang_col).isin(*COMMON_WORDS) & F.col(text_col).isNotNull())
+    rows = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     sums = (
         rows.select(F.col(lang_col).alias("lang"), F.col(text_col).cast("binary").alias("text"))
         .mapInArrow(run, "lang string, slot long, total double")
@@ -179,22 +179,24 @@ def distances(histograms: np.ndarray, references: References) -> tuple[np.ndarra
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def judged(docs: DataFrame, references: References, text_col: str = "text") -> DataFrame:
+def judged(docs: DataFrame, references: References, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``docs`` with a ``quality`` column: the counts, both distances, ``base_failed`` and ``kept``.
 
-    A null text counts as empty and an empty text fails.  Without references
-    only the base rules decide.
+    A null text counts as empty and an empty text fails.  Only the base rules
+    decide for documents whose language is null or has no reference; their
+    distances are 0.
     """
     names = (*COUNTS, "char_distance", "word_distance", "base_failed", "kept")
     types = ("long",) * len(COUNTS) + ("double",) * 2 + ("boolean",) * 2
 
     @F.arrow_udf(f"struct<{', '.join(f'{n}: {t}' for n, t in zip(names, types, strict=True))}>")
-    def judge(texts: pa.Array) -> pa.Array:
+    def judge(texts: pa.Array, langs: pa.Array) -> pa.Array:
         found = [measure(t.as_py() or b"") for t in texts]
         counts = np.array([c for c, _ in found], np.int64).reshape(-1, len(COUNTS))
-        by_chars, by_words = distances(np.array([h for _, h in found]).reshape(-1, _SLOTS), references)
+        known = np.array([lang in references for lang in langs.to_pylist()], bool)
+        by_chars, by_words = (d * known for d in distances(np.array([h for _, h in found]).reshape(-1, _SLOTS), references))
         failed = base_failed(counts[:, 0], counts[:, 4])
         kept = ~failed & (by_chars <= MAX_CHAR_DISTANCE) & (by_chars + by_words <= MAX_DISTANCE)
         return pa.StructArray.from_arrays([*map(pa.array, (*counts.T.copy(), by_chars, by_words, failed, kept))], [*names])
 
-    return docs.withColumn("quality", judge(F.col(text_col).cast("binary")))
+    return docs.withColumn("quality", judge(F.col(text_col).cast("binary"), F.col(lang_col)))

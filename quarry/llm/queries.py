@@ -55,7 +55,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of the documents and which of them to keep."""
     docs = _table(spark, tables_dir, "documents")
-    verdicts = quality.judged(docs.select("doc_id", "text"), quality.fit_references(docs))
+    verdicts = quality.judged(docs.select("doc_id", "text", "lang"), quality.fit_references(docs))
     return verdicts.select("doc_id", "quality.*")
 
 

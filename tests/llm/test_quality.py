@@ -55,6 +55,20 @@ def test_unusual_texts_are_rejected_and_clean_ones_stay(spark):
     assert len(got) == len(rows) and all(r.want == r.kept for r in got)
 
 
+def test_clean_texts_of_any_language_stay(spark):
+    def text(letters):
+        return " ".join("".join(RNG.choices(letters, k=RNG.randint(2, 9))) for _ in range(200)) + "."
+
+    greek, russian = "αβγδεζηθικλμνξοπρστυφχψω", "абвгдежзийклмнопрстуфхцчшщыэюя"
+    rows = [(prose("en", 300), "en", True) for _ in range(10)] + [(text(russian), "ru", True) for _ in range(10)]
+    rows += [(text(greek)[:240], "el", True), (text(greek), None, True), (text(russian).replace(" ", "$$$$$$ "), "ru", False)]
+    docs = spark.createDataFrame(rows, "text string, lang string, want boolean")
+    references = quality.fit_references(docs.where("lang != 'el'"))
+    assert set(references) == {"en", "ru"}
+    got = quality.judged(docs, references).select("want", "quality.kept").collect()
+    assert len(got) == len(rows) and all(r.want == r.kept for r in got)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert quality.fit_references(docs) == {}
