@@ -64,6 +64,14 @@ def test_context_and_checksums_decide_the_other_kinds(text, kinds):
     assert [s.kind for s in pii.find_spans(text)] == kinds
 
 
+@pytest.mark.parametrize("number", ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "DE89 3704 0044 0532 0130 00"])
+@pytest.mark.parametrize("after", ["", " BIC CAIXESBB", " CAIXESBB", " 12", " EUR 2500", " AT61 1904 3002 3457 3201"])
+def test_account_numbers_end_where_their_country_says(number, after):
+    spans = pii.find_spans(f"XY12 3456 7890 {number}{after}")
+    assert [(s.kind, s.start, s.end) for s in spans if s.kind == "iban"][0] == ("iban", 15, 15 + len(number))
+    assert sum(s.kind == "iban" for s in spans) == 1 + after.startswith(" AT61")
+
+
 def test_long_runs_take_linear_time():
     for text in ("7" * 400_000, "a" * 400_000 + "@", "1." * 200_000, "+" + "(" * 400_000, "@" * 400_000, "A1" * 200_000):
         pii.find_spans(text)
