@@ -6,8 +6,9 @@ larger room until one is found, else a new bin is opened.  Each bin carries a
 bitmap of its sources and one of its duplicate clusters:
 
 * copies of one text never share a sequence;
-* documents of one source share none either, unless the source has more
-  documents than there are sequences to fill.
+* documents of one source share none either.  A source with more documents than
+  there are sequences to fill is split evenly into as few parts as have no more,
+  and a sequence holds one document of each part at most.
 
 Documents are dealt into groups of a bounded number of words by a hash of their
 id, and each group is packed on its own, at the price of a few bins that are
@@ -56,10 +57,15 @@ def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int) -
     """
     bins = [[Piece(i, at, capacity)] for i, n in enumerate(lengths) for at in range(0, n - capacity + 1, capacity)]
     rest = [Piece(i, n - n % capacity, n % capacity) for i, n in enumerate(lengths) if n % capacity]
-    rest.sort(key=lambda p: (-p.length, p.doc))
     least = ceil(sum(p.length for p in rest) / capacity)
-    number = Counter(sources[p.doc] for p in rest)
-    source_bits = _bits([sources[p.doc] if number[sources[p.doc]] <= least else ("free", p.doc) for p in rest])
+    number, met = Counter(sources[p.doc] for p in rest), Counter()
+    # Large sources fit in the fewest places, so they go first, while the bins have room.
+    rest.sort(key=lambda p: (-ceil(number[sources[p.doc]] / least), -p.length, p.doc))
+    parts = []
+    for source in (sources[p.doc] for p in rest):
+        parts.append((source, met[source] % ceil(number[source] / least)))
+        met[source] += 1
+    source_bits = _bits(parts)
     cluster_bits = _bits([clusters[p.doc] for p in rest])
     room: list[tuple[int, int]] = []  # what is left in each open bin, and its number
     held_sources: dict[int, int] = defaultdict(int)

@@ -48,6 +48,16 @@ def test_tightest_compatible_bin_wins():
     assert [[p.doc for p in b] for b in bins] == [[0], [1, 2]]
 
 
+def test_large_sources_are_spread_over_the_sequences():
+    rng = random.Random(3)
+    lengths = [rng.randint(20, 180) for _ in range(4000)]
+    sources = rng.choices(["hot", *range(20)], [10, *[1] * 20], k=4000)
+    bins = packing.best_fit(lengths, sources, list(range(4000)), 2048)
+    least = ceil(sum(lengths) / 2048)
+    for source, number in Counter(sources).items():
+        assert max(sum(sources[p.doc] == source for p in b) for b in bins) <= ceil(number / least)
+
+
 def test_sequences_hold_the_texts(spark):
     docs = spark.createDataFrame(made_up_docs(), "doc_id long, text string, source string")
     got = packing.packed_sequences(docs, 100).collect()
