@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import mixing, ngram_lm, packing, pii, quality, sharding, simhash, topk, toxicity, url_filter
+from quarry.llm import decontaminate, mixing, ngram_lm, packing, pii, quality, sharding, simhash, topk, toxicity, url_filter
 from quarry.llm.url_filter import Rule
 
 URL_RULES = [
@@ -106,3 +106,17 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages to allow or block by their address."""
     return url_filter.judge(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark passages in the documents: words hit, and which items they come from."""
+    found = decontaminate.overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    items = F.array_sort(F.transform("overlap.items", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id",
+        "overlap.n_words",
+        "overlap.n_hit",
+        F.size("overlap.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.col("overlap.n_hit") > 0).alias("contaminated"),
+    )
