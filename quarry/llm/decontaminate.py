@@ -1,7 +1,7 @@
 """Find passages of benchmark items in documents.
 
 Every ten consecutive words of an item are a window; a shorter item is one window
-as a whole.  All windows form one Aho-Corasick automaton over word numbers, so a
+as a whole.  All windows form one Aho-Corasick automaton over numbered words, so a
 text is read once however many windows there are.  Texts are compared in small
 letters without punctuation and spacing; each passage found is reported where it
 lies in the original text.
@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 from quarry.session import staged
 
 WINDOW = 10
-# Windows of one automaton, counted once for each item that holds them: about 200 MB in a task.
-MOST_WINDOWS = 200_000
+# Windows of one automaton, counted once for each item that holds them: about 130 MB in a task.
+MOST_WINDOWS = 50_000
+# Of the numbers that stand for words in the automaton.
+BASE = 32
 
 # ASCII letters become small, digits and all bytes beyond ASCII stay, the rest separates words.
 _NORMAL = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
@@ -46,26 +48,40 @@ def windows(text: bytes) -> set[bytes]:
 
 
 class Passages:
-    """Recognises the windows of some items in texts."""
+    """Recognises the windows of some items in texts.
+
+    The automaton reads each word as a number of a fixed count of digits, because
+    a state is left the slower the more ways lead out of it.  Every place has its
+    own digits, so a match begins and ends with a word.
+    """
 
     def __init__(self, pairs: list[tuple[bytes, object]]):
         items = defaultdict(list)
         for window, item in pairs:
             items[window].append(item)
-        self.numbers: dict[bytes, int] = {}
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        distinct = dict.fromkeys(w for window in items for w in window.split(b" "))
+        self.digits = 1
+        while BASE**self.digits < len(distinct):
+            self.digits += 1
+        self.codes = {w: self._code(n) for n, w in enumerate(distinct)}
+        self.automaton = ahocorasick.Automaton()
         for window, holders in items.items():
-            key = tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in window.split(b" "))
-            self.automaton.add_word(key, (len(key), holders))
+            key = "".join(self.codes[w] for w in window.split(b" "))
+            self.automaton.add_word(key, (len(key) // self.digits, holders))
         self.automaton.make_automaton()
 
+    def _code(self, number: int) -> str:
+        return "".join(chr(ord("0") + place * BASE + number // BASE**place % BASE) for place in range(self.digits))
+
     def find(self, text: bytes) -> tuple[int, list[tuple[int, int]], set]:
         """Number of words, the word ranges of all occurrences (ends excluded), and the items they belong to."""
         found = words(text)
         ranges, items = [], set()
         if len(self.automaton):
-            for last, (length, holders) in self.automaton.iter(tuple(map(self.numbers.get, found, repeat(0)))):
-                ranges.append((last + 1 - length, last + 1))
+            unknown = " " * self.digits
+            for last, (length, holders) in self.automaton.iter("".join(map(self.codes.get, found, repeat(unknown)))):
+                end = last // self.digits + 1
+                ranges.append((end - length, end))
                 items.update(holders)
         return len(found), ranges, items
 

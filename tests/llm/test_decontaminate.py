@@ -30,7 +30,7 @@ def slow_overlap(text, items):
     return len(words), len(hit), found, [(spans[a][0], spans[b][1]) for a, b in zip(starts, ends, strict=True)]
 
 
-@pytest.mark.parametrize("most_windows", [200_000, 25])
+@pytest.mark.parametrize("most_windows", [50_000, 25])
 def test_passages_match_brute_force_on_odd_rows(spark, most_windows):
     draw = random.Random(4)
     vocabulary = ["Über", "the", "a", "b1", "naïve", "x", "日本", "zeta", "I"]
