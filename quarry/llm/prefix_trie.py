@@ -167,10 +167,11 @@ def _running(rows: DataFrame, order: list[Column], part: Column, totals: dict[st
 def _beginnings(turns: DataFrame, members: DataFrame | None, id_col: str, turn_col: str, role_col: str, text_col: str) -> DataFrame:
     """``(member, part, depth, chars, key, parent)``: every beginning of every conversation, the empty one included."""
     said = [F.coalesce(F.col(c), F.lit("")) for c in (role_col, text_col)]
-    digests = turns.where(F.col(id_col).isNotNull()).select(
+    spoken = turns.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("member"), F.col(turn_col).alias("turn"), F.char_length(said[1]).cast("long").alias("chars"),
         F.xxhash64(F.lit(1), *said).alias("a"), F.xxhash64(F.lit(2), *said).alias("b"),
     )
+    digests = staged(spoken, "turn-digests")
     order = [F.col("turn").asc_nulls_first(), F.col("a"), F.col("b")]
     dealt = staged(digests.repartitionByRange("member", *order).withColumn("part", F.spark_partition_id()), "turns")
     part = F.col("part").asc()

@@ -2,11 +2,12 @@
 
 A clean text uses character classes and common words about as often as other
 texts of its language.  Two histograms are taken of each text and compared with
-references, which are the mean histograms of all sound documents of a language.
-The Jensen-Shannon distance (0 alike, 1 disjoint) to the nearest language
-decides.  A document whose own language has no reference is judged by its
-repetitions alone.  Short texts have rough histograms, so each comparison has a minimum
-length below which it is left out.
+the reference of its language: the mean histograms of all its sound documents, of
+which there have to be enough.  The Jensen-Shannon distance (0 alike, 1 disjoint)
+decides.  A text whose language is unknown or rare is compared with the nearest
+reference, unless it is in a script that no reference is written in; then
+only its repetitions count.  Short texts have rough histograms, so each comparison
+has a minimum length below which it is left out.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import staged
+
 # The commonest words of some languages; texts of others are told by their characters and by the lack of these.
 COMMON_WORDS = {
     "en": "the of and to in a is that for it as was with be by on not he his are this at from or have an they which",
@@ -59,6 +62,8 @@ MAX_CHAR_DISTANCE = 0.17
 MAX_DISTANCE = 0.5
 # Texts with more symbols than this do not shape the references.
 MAX_SYMBOLS_PER_WORD = 0.1
+# A language with fewer sound documents has no reference.
+LEAST_DOCUMENTS = 20
 
 
 def _ranks(keys: np.ndarray) -> np.ndarray:
@@ -125,45 +130,76 @@ def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0.0, parts.sum(axis=-1) / 2))
 
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURES = f"struct<{', '.join(f'{n}: long' for n in COUNTS)}, histogram: array<int>>"
+
+
+def _measured(texts: pa.Array) -> pa.Array:
+    found = [measure(t.as_py() or b"") for t in texts]
+    counts = np.array([c for c, _ in found], np.int64).reshape(-1, len(COUNTS))
+    slots = pa.array(np.array([h for _, h in found], np.int32).ravel())
+    histograms = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * _SLOTS), slots)
+    return pa.StructArray.from_arrays([*map(pa.array, counts.T.copy()), histograms], [*COUNTS, "histogram"])
+
+
+def measures(text: Column) -> Column:
+    """Counts and histogram of texts; a null text counts as empty."""
+    return F.arrow_udf(_measured, MEASURES)(text.cast("binary"))
+
+
+def _matrix(found: pa.Array) -> np.ndarray:
+    """The histograms of ``measures``, one in each row."""
+    return found.field("histogram").flatten().to_numpy(zero_copy_only=False).reshape(-1, _SLOTS).astype(float)
+
+
 References = dict[str, tuple[np.ndarray, np.ndarray]]
 
 
-def fit_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> References:
-    """Mean histograms of each language of the table over all its documents that are sound and long enough.
+def fit_references(langs_and_measures: DataFrame, least: int = LEAST_DOCUMENTS) -> References:
+    """Mean histograms of each language over all its documents that are sound and long enough.
 
-    Only sums leave the executors: a row for each language and histogram slot.
+    The table has a language and the ``measures`` of a text.  A language needs
+    ``least`` such documents, so stray labels make no reference.  Only sums leave the
+    executors: a row for each language and histogram slot.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_SLOTS + 1))
         for batch in batches:
-            for lang, text in zip(batch.column(0), batch.column(1), strict=True):
-                counts, histogram = measure(text.as_py())
-                sound = not base_failed(counts[0], counts[4]) and counts[2] <= MAX_SYMBOLS_PER_WORD * counts[0]
-                if sound and counts[0] >= MIN_WORDS_COMPARED:
-                    sums[lang.as_py()] += np.concatenate(([1], *_shares(histogram)))
+            langs, found = batch.columns
+            n_words, n_symbols, n_repeated = (found.field(c).to_numpy() for c in ("n_words", "n_symbols", "n_repeat_words"))
+            sound = ~base_failed(n_words, n_repeated) & (n_symbols <= MAX_SYMBOLS_PER_WORD * n_words) & (n_words >= MIN_WORDS_COMPARED)
+            rows = np.concatenate([np.ones((len(batch), 1)), *_shares(_matrix(found))], axis=1)
+            names = langs.to_numpy(zero_copy_only=False)
+            for lang in set(names[sound]):
+                sums[lang] += rows[sound & (names == lang)].sum(axis=0)
         for lang, total in sums.items():
             yield pa.record_batch(
                 [pa.array([lang] * len(total)), pa.array(np.arange(len(total))), pa.array(total)],
                 ["lang", "slot", "total"],
             )
 
-    rows = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    lang, found = map(F.col, langs_and_measures.columns)
     sums = (
-        rows.select(F.col(lang_col).alias("lang"), F.col(text_col).cast("binary").alias("text"))
+        langs_and_measures.where(lang.isNotNull())
+        .select(lang.cast("string"), found)
         .mapInArrow(run, "lang string, slot long, total double")
         .groupBy("lang", "slot")
         .agg(F.sum("total").alias("total"))
-        .collect()
     )
-    totals = {r["lang"]: np.zeros(_SLOTS + 1) for r in sums}
-    for r in sums:
+    founded = sums.where(f"slot = 0 and total >= {least}").select("lang")
+    totals: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(_SLOTS + 1))
+    for r in sums.join(founded, "lang", "left_semi").collect():
         totals[r["lang"]][r["slot"]] = r["total"]
     return {lang: _shares(total[1:]) for lang, total in totals.items()}
 
 
-def distances(histograms: np.ndarray, references: References) -> tuple[np.ndarray, np.ndarray]:
-    """Distance of each row's histograms to the language nearest in sum; 0 where the text is too short to say."""
+def distances(histograms: np.ndarray, langs: list[str | None], references: References) -> tuple[np.ndarray, np.ndarray]:
+    """Distances of each row's characters and words to its language; 0 where there is nothing to compare with.
+
+    A row without a reference of its own is compared with the nearest of all,
+    unless its script is one that no reference is written in.
+    """
     rows = len(histograms)
     if not references or not rows:
         return np.zeros(rows), np.zeros(rows)
@@ -172,31 +208,42 @@ def distances(histograms: np.ndarray, references: References) -> tuple[np.ndarra
     chars, words = _shares(histograms)
     by_chars = np.array([distance(chars, ref[0]) * enough_chars for ref in references.values()])
     by_words = np.array([distance(words, ref[1]) * enough_words for ref in references.values()])
-    nearest = (by_chars + by_words).argmin(axis=0), np.arange(rows)
-    return by_chars[nearest], by_words[nearest]
+    places = {lang: k for k, lang in enumerate(references)}
+    own = np.array([places.get(lang, -1) for lang in langs])
+    nearest = np.where(own >= 0, own, (by_chars + by_words).argmin(axis=0)), np.arange(rows)
+    foreign = (own < 0) & (_other_script(chars) & (not any(_other_script(ref[0]) for ref in references.values())))
+    return by_chars[nearest] * ~foreign, by_words[nearest] * ~foreign
 
 
-COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+def _other_script(chars: np.ndarray) -> np.ndarray:
+    """Whether most letters lie beyond ASCII, as in scripts other than Latin."""
+    return chars[..., CLASSES.index("beyond ASCII")] > chars[..., CLASSES.index("lower")] + chars[..., CLASSES.index("upper")]
 
 
-def judged(docs: DataFrame, references: References, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` with a ``quality`` column: the counts, both distances, ``base_failed`` and ``kept``.
-
-    A null text counts as empty and an empty text fails.  Only the base rules
-    decide for documents whose language is null or has no reference; their
-    distances are 0.
-    """
+def verdicts(found: Column, lang: Column, references: References) -> Column:
+    """The counts of ``measures``, both distances, ``base_failed`` and ``kept``."""
     names = (*COUNTS, "char_distance", "word_distance", "base_failed", "kept")
     types = ("long",) * len(COUNTS) + ("double",) * 2 + ("boolean",) * 2
 
     @F.arrow_udf(f"struct<{', '.join(f'{n}: {t}' for n, t in zip(names, types, strict=True))}>")
-    def judge(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        found = [measure(t.as_py() or b"") for t in texts]
-        counts = np.array([c for c, _ in found], np.int64).reshape(-1, len(COUNTS))
-        known = np.array([lang in references for lang in langs.to_pylist()], bool)
-        by_chars, by_words = (d * known for d in distances(np.array([h for _, h in found]).reshape(-1, _SLOTS), references))
-        failed = base_failed(counts[:, 0], counts[:, 4])
+    def judge(found: pa.Array, langs: pa.Array) -> pa.Array:
+        counts = [found.field(c) for c in COUNTS]
+        by_chars, by_words = distances(_matrix(found), langs.to_pylist(), references)
+        failed = base_failed(counts[0].to_numpy(), counts[4].to_numpy())
         kept = ~failed & (by_chars <= MAX_CHAR_DISTANCE) & (by_chars + by_words <= MAX_DISTANCE)
-        return pa.StructArray.from_arrays([*map(pa.array, (*counts.T.copy(), by_chars, by_words, failed, kept))], [*names])
+        return pa.StructArray.from_arrays([*counts, *map(pa.array, (by_chars, by_words, failed, kept))], [*names])
 
-    return docs.withColumn("quality", judge(F.col(text_col).cast("binary"), F.col(lang_col)))
+    return judge(found, lang.cast("string"))
+
+
+def judged(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = LEAST_DOCUMENTS) -> DataFrame:
+    """``docs`` with a ``quality`` column: the counts, both distances, ``base_failed`` and ``kept``.
+
+    Each text is measured once; the measures are stored with the rows, and both the
+    references and the verdicts come from them.  A null text counts as empty and
+    an empty text fails.  A null language is one without a reference.  Repeated rows are judged
+    alike, and count as often as they occur for the references.  A column ``quality`` of ``docs`` is replaced.
+    """
+    found = staged(docs.withColumn("quality", measures(F.col(text_col))), "measures")
+    references = fit_references(found.select(lang_col, "quality"), least)
+    return found.withColumn("quality", verdicts(F.col("quality"), F.col(lang_col), references))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import decontaminate, mixing, ngram_lm, packing, pii, quality, sharding, simhash, topk, toxicity, url_filter
 from quarry.llm.url_filter import Rule
+from quarry.session import staged
 
 URL_RULES = [
     Rule("allow", "org", "/"),
@@ -54,9 +55,10 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of the documents and which of them to keep."""
-    docs = _table(spark, tables_dir, "documents")
-    verdicts = quality.judged(docs.select("doc_id", "text", "lang"), quality.fit_references(docs))
-    return verdicts.select("doc_id", "quality.*")
+    found = _table(spark, tables_dir, "documents").select("doc_id", "lang", quality.measures(F.col("text")).alias("measures"))
+    measured = staged(found, "measures")
+    references = quality.fit_references(measured.select("lang", "measures"))
+    return measured.select("doc_id", quality.verdicts(F.col("measures"), F.col("lang"), references).alias("quality")).select("doc_id", "quality.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Stated rules decide first.  Other addresses are judged by their words: host
 names are split into words by the likeliest segmentation under the
-frequencies of all words of the pages' own text, and a multinomial naive Bayes model scores the words of
-host and path.  The model learns from the addresses that rules decide and from
-a stated list of words that blocked sites tend to have.
+frequencies of all words of the pages' own text, and a multinomial naive Bayes
+model scores the words of host and path.  The model learns from the addresses that
+rules decide.  For some words it starts from stated odds, which what it
+learns overrides.
 """
 
 from __future__ import annotations
@@ -21,18 +22,26 @@ from pyspark.sql import functions as F
 
 from quarry.session import staged
 
-# Words of host names that tell of unwanted content.
-BLOCKED_WORDS = """
-ads adult bet bets betting cams casino cheap clicks coupon crack dating escort farm free gambling jackpot keygen loan
-loans nude pills poker porn prize replica sex slots spam torrent track tracker viagra warez webcam win winner xxx
-"""
-# Log odds above which an address is blocked, and those that a listed word has at least.
+# What host words tell before any page is seen: the odds that an address with one of them is to be blocked.
+PRIOR_ODDS = {
+    50: """
+    casino escort gambling jackpot keygen nude poker porn slots viagra warez webcam xxx
+    """,
+    5: """
+    ads adult bet bets betting cams cheap clicks coupon crack dating farm free loan loans pills prize replica sex
+    spam torrent track tracker win winner
+    """,
+}
+STATED = {word: float(odds) for odds, listed in PRIOR_ODDS.items() for word in listed.split()}
+# Log odds above which an address is blocked: more than one word of low odds.
 BLOCK_ABOVE = 3.0
-STATED_WEIGHT = 8.0
-# Words that each class has beforehand, shared out as in both together; a word never seen is neutral.
+# Words that each class has beforehand, shared out as in both together, and how often every
+# word was then met: a word of which little was seen is neutral, or as stated.
 PRIOR = 1000.0
+MET = 10.0
 
-LONGEST_WORD = 24
+# Letters of the longest label that a host name can have.
+LONGEST_WORD = 63
 # Words up to this length are in most host names and too few to fill memory, so every task holds them all.
 SHORT_WORD = 3
 
@@ -81,7 +90,7 @@ def word_frequencies(pages: DataFrame, text_col: str = "html") -> DataFrame:
 
         for batch in batches:
             for html in batch.column(0):
-                for w in re.findall(r"[a-z]+", re.sub(r"<[^>]*>", " ", html.as_py() or "").lower()):
+                for w in re.findall(r"[a-z]+", re.sub(r"<[^<>]*>", " ", html.as_py() or "").lower()):
                     counts[w] = counts.get(w, 0) + 1
                 if len(counts) > 500_000:
                     yield flush()
@@ -94,31 +103,31 @@ def word_frequencies(pages: DataFrame, text_col: str = "html") -> DataFrame:
 class Segmenter:
     """Splits joined words where their frequencies make it likeliest (Viterbi).
 
-    ``frequencies`` may leave words out that ``split`` is given later; ``total``
-    and ``most`` are then the sum and the largest of all frequencies.
+    An unknown word is a hundred times less likely than one met once, and ten times less with each
+    letter, so a name is not cut for the sake of a known word that leaves odd rests.
+    ``frequencies`` may leave words out that ``split`` is given later; ``total`` is then the sum of all
+    frequencies.  Words with stated odds count as met once at least.
     """
 
-    def __init__(self, frequencies: dict[str, int], total: int = 0, most: int = 0):
-        counts = dict(frequencies)
-        held = sum(counts.values())
-        usual = max(most, *counts.values(), 1) / 1000 + 1
-        for word in BLOCKED_WORDS.split():
-            counts[word] = max(counts.get(word, 0), usual)
-        self.total = max(total, held) - held + sum(counts.values())
+    def __init__(self, frequencies: dict[str, int], total: int = 0):
+        counts = dict.fromkeys(STATED, 1) | frequencies
+        self.total = max(total, sum(frequencies.values())) + len(STATED)
         self.costs = {w: self.cost(n) for w, n in counts.items()}
-        self.unknown = log10(self.total) + 1
 
     def cost(self, n: float) -> float:
         return -log10(n / self.total)
 
+    def unknown(self, letters: int) -> float:
+        return self.cost(1) + 1 + letters
+
     def split(self, name: str, others: dict[str, int] | None = None) -> tuple[str, ...]:
         """Words of a name of letters; letters that no word covers cost the more the longer they run."""
-        costs = {w: self.cost(n) for w, n in (others or {}).items()} | self.costs
+        costs = self.costs | {w: self.cost(n) for w, n in (others or {}).items()}
         best: list[tuple[float, int]] = [(0.0, 0)]
         for end in range(1, len(name) + 1):
             best.append(
                 min(
-                    (best[start][0] + costs.get(name[start:end], self.unknown + 2 * (end - start)), start)
+                    (best[start][0] + costs.get(name[start:end], self.unknown(end - start)), start)
                     for start in range(max(0, end - LONGEST_WORD), end)
                 )
             )
@@ -142,9 +151,8 @@ def longer_parts(name: str) -> set[str]:
 def split_names(names: DataFrame, frequencies: DataFrame) -> DataFrame:
     """``(name, words)`` for distinct names of letters, split with every counted word that is in them."""
     held = F.length("word") <= SHORT_WORD
-    total, most = (x or 0 for x in frequencies.agg(F.sum("n"), F.max("n")).first())
-    common = frequencies.where(held | F.col("word").isin(*BLOCKED_WORDS.split()))
-    segmenter = Segmenter({r["word"]: r["n"] for r in common.collect()}, total, most)
+    total = frequencies.agg(F.sum("n")).first()[0] or 0
+    segmenter = Segmenter({r["word"]: r["n"] for r in frequencies.where(held).collect()}, total)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,7 +189,10 @@ def path_words(path: Column) -> Column:
 
 
 def fit_weights(decided: DataFrame) -> DataFrame:
-    """``(word, weight)``: log odds, above 0 for blocked, from ``(words, verdict, n)`` rows that stand for ``n`` pages each."""
+    """``(word, weight)``: log odds, above 0 for blocked, from ``(words, verdict, n)`` rows that stand for ``n`` pages each.
+
+    Both classes start with ``PRIOR`` words shared out as in all pages, so a class of few pages says little.
+    """
     blocked = F.when(F.col("verdict") == "block", F.col("n")).otherwise(0)
     allowed = F.col("n") - blocked
     size = F.size("words")
@@ -189,15 +200,23 @@ def fit_weights(decided: DataFrame) -> DataFrame:
     words = decided.select(F.explode("words").alias("word"), blocked.alias("blocked"), allowed.alias("allowed"))
     counts = words.groupBy("word").agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed"))
     expected = PRIOR * (F.col("blocked") + F.col("allowed")) / max(1, all_blocked + all_allowed)
-    odds = (F.col("blocked") + expected) / (all_blocked + PRIOR) / ((F.col("allowed") + expected) / (all_allowed + PRIOR))
-    return counts.select("word", F.log(odds).alias("weight"))
+    met = MET / (all_blocked + all_allowed + 2 * PRIOR)
+    if_blocked = (F.col("blocked") + expected) / (all_blocked + PRIOR) + met * stated_odds(F.col("word"))
+    if_allowed = (F.col("allowed") + expected) / (all_allowed + PRIOR) + met
+    return counts.select("word", F.log(if_blocked / if_allowed).alias("weight"))
+
+
+def stated_odds(word: Column) -> Column:
+    """The odds that ``PRIOR_ODDS`` states for a word, 1 for all others."""
+    odds = F.lit(1.0)
+    for value, listed in PRIOR_ODDS.items():
+        odds = F.when(word.isin(*listed.split()), F.lit(float(value))).otherwise(odds)
+    return odds
 
 
 def address_scores(addresses: DataFrame, weights: DataFrame) -> DataFrame:
     """``(host, path, score)`` of the addresses that have words: the sum of their words' weights."""
-    learned = F.coalesce("weight", F.lit(0.0))
-    stated = F.col("word").isin(*BLOCKED_WORDS.split())
-    weight = F.when(stated, F.greatest(learned, F.lit(STATED_WEIGHT))).otherwise(learned)
+    weight = F.coalesce("weight", F.log(stated_odds(F.col("word"))))
     words = addresses.select("host", "path", F.explode("words").alias("word")).join(weights, "word", "left")
     # Decimals add up to the same sum in any order.
     return words.groupBy("host", "path").agg(F.sum(weight.cast("decimal(18,12)")).cast("double").alias("score"))

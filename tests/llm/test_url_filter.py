@@ -1,4 +1,8 @@
+import random
+import time
+from collections import Counter
 from itertools import product
+from math import log
 
 from quarry.llm import url_filter
 from quarry.llm.url_filter import Rule, Segmenter
@@ -45,14 +49,14 @@ def test_listed_words_weigh_on_no_other_word(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r for r in url_filter.judge(pages, RULES).collect()}
     assert [i for i, r in got.items() if r.verdict == "block"] == [20]
-    assert got[20].score >= url_filter.STATED_WEIGHT and got[0].score == 0
+    assert abs(got[20].score - log(50)) < 1e-9 and got[0].score == 0
 
 
 def test_rare_words_of_hosts_stay_whole(spark):
     letters = "bcdfghjklmnpqrstvwxyz"
     common = " ".join(f"{a}{b}{c}{d}" for a, b, c, d in product(letters[:12], repeat=4))
     rows = [(0, "http://www.adsorption.net/", f"<p>{common}</p>"), (1, "http://farmstead7.net/", common)]
-    rows += [(2, "http://cheapfarm.net/", "adsorption at the farmstead")]
+    rows += [(2, "http://cheapfarm.net/", "adsorption at the farmstead, a cheap farm")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r.page_id: r for r in url_filter.judge(pages, RULES).collect()}
     assert "adsorption" in got[0].words.split() and got[1].words.startswith("farmstead 0 ")
@@ -62,7 +66,7 @@ def test_rare_words_of_hosts_stay_whole(spark):
 
 def test_segmentation_is_the_likeliest():
     segmenter = Segmenter({"a": 50, "ab": 30, "b": 20, "ba": 40, "bab": 5, "abba": 1})
-    cost = lambda words: sum(segmenter.costs.get(w, segmenter.unknown + 2 * len(w)) for w in words)
+    cost = lambda words: sum(segmenter.costs.get(w, segmenter.unknown(len(w))) for w in words)
 
     def splits(name):
         if not name:
@@ -72,3 +76,46 @@ def test_segmentation_is_the_likeliest():
 
     for name in map("".join, product("abc", repeat=6)):
         assert abs(cost(segmenter.split(name)) - min(map(cost, splits(name)))) < 1e-9
+
+
+def test_ordinary_names_pass(spark):
+    names = ["alphabet", "winterthur", "betterbooks", "betty", "sunnyfarm", "casinofree"]
+    rows = [(i, f"http://{name}.net/", "<p>the al ha p and bet on thur by the books for ty") for i, name in enumerate(names)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.judge(pages, RULES).collect()}
+    assert [got[i] for i in range(6)] == ["allow"] * 5 + ["block"]
+
+
+def test_scores_match_plain_counting(spark):
+    draw = random.Random(2)
+    hosts = ["www.river.org", "a.org", "farm.com", "free.com", "birds.net", "casino.net", "poker.org"]
+    urls = [f"http://{draw.choice(hosts)}/{draw.choice(['x/', 'de/', 'x/y', ''])}{draw.choice(['news', 'free', '7', ''])}" for _ in range(300)]
+    pages = spark.createDataFrame([(i, u, "river farm free birds casino poker") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    got = url_filter.judge(pages, RULES).collect()
+    counts = {"block": Counter(), "allow": Counter()}
+    for r in got:
+        if r.rule:
+            counts[r.verdict].update(r.words.split())
+    blocked, allowed = counts["block"], counts["allow"]
+    both, b, a = blocked + allowed, blocked.total(), allowed.total()
+
+    def weight(w):
+        odds = url_filter.STATED.get(w, 1)
+        if w not in both:
+            return log(odds)
+        mean, met = 1000 * both[w] / (a + b), 10 / (a + b + 2000)
+        return log((blocked[w] + mean) / (b + 1000) + met * odds) - log((allowed[w] + mean) / (a + 1000) + met)
+
+    for r in got:
+        assert abs(r.score - sum(map(weight, r.words.split()))) < 1e-6
+        assert r.rule or r.verdict == ("block" if r.score > url_filter.BLOCK_ABOVE else "allow")
+
+
+def test_long_pages_and_names_take_linear_time(spark):
+    word = "donaudampfschifffahrtsgesellschaft"
+    rows = [(0, f"http://{word}en.net/" + "a" * 100_000, "<" * 1_000_000), (1, f"http://{'ab' * 5000}.net/", f"the {word} <b")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    url_filter.judge(pages, RULES).collect()
+    start = time.monotonic()
+    counts = {r.word for r in url_filter.word_frequencies(pages).collect()}
+    assert word in counts and time.monotonic() - start < 5
