@@ -19,8 +19,8 @@ SEQUENCE_WORDS = 2048
 
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    verdicts = quality.judged(docs.withColumnRenamed("quality", "_quality"), quality.fit_references(docs))
-    return verdicts.where("quality.kept").drop("quality").withColumnRenamed("_quality", "quality")
+    judged = quality.judged(docs.select(F.struct("*").alias("row")), "row.text", "row.lang")
+    return judged.where("quality.kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
