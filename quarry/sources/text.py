@@ -59,17 +59,19 @@ def _absolute(spark: SparkSession, root: str) -> str:
     return files.makeQualified(path(root)).toString()
 
 
-def _existing(spark: SparkSession, root: str) -> list[str]:
-    """The patterns of ``root`` that match something, to the depth of the tree."""
+def tree_depth(spark: SparkSession, root: str) -> int:
+    """Levels of folders and files below ``root``."""
     files, path = _file_system(spark, root)
-
-    def found(pattern: str) -> bool:
-        return bool(files.globStatus(path(pattern)))
-
     depth = 0
-    while found(root.rstrip("/") + "/*" * (depth + 1)):
+    while files.globStatus(path(root.rstrip("/") + "/*" * (depth + 1))):
         depth += 1
-    return [p for p in folder_patterns(root, depth) if found(p)]
+    return depth
+
+
+def _existing(spark: SparkSession, root: str) -> list[str]:
+    """The patterns of ``root`` that match something, to the depth of the tree."""
+    files, path = _file_system(spark, root)
+    return [p for p in folder_patterns(root, tree_depth(spark, root)) if files.globStatus(path(p))]
 
 
 def file_path(uri: Column, base: str) -> Column:

@@ -103,6 +103,22 @@ def test_keyed_table_writes_only_changes(spark, workdir):
     assert sorted(map(tuple, KeyedTable(spark, f"{workdir}/k", ["id"]).read().collect())) == [(1, "z", 0), *want[1:]]
 
 
+def test_keyed_table_reads_as_many_versions_after_many_batches(spark, workdir):
+    table = KeyedTable(spark, f"{workdir}/k", ["id"], merge_every=4)
+    totals = KeyedTable(spark, f"{workdir}/s", ["id"], {"n": "sum", "top": "max"}, merge_every=4)
+    for v in range(1, 23):
+        table.write(spark.createDataFrame([(v % 3, v)], "id int, n int"), v)
+        totals.write(spark.createDataFrame([(v % 3, v, v)], "id int, n int, top int"), v)
+        assert len(table.changes.versions(table._base())) < 4
+    assert dict(table.read().collect()) == {0: 21, 1: 22, 2: 20}
+    assert {r.id: (r.n, r.top) for r in totals.read().collect()} == {0: (84, 21), 1: (92, 22), 2: (77, 20)}
+    # changes that whole tables hold are gone, and repeating their batches changes nothing
+    assert len(table.changes.versions()) < 8 and len(table.whole.versions()) == 2
+    again = KeyedTable(spark, f"{workdir}/s", ["id"], {"n": "sum", "top": "max"}, merge_every=4)
+    assert not any(again.write(spark.createDataFrame([(1, 1, 99)], "id int, n int, top int"), v) for v in (1, 12, 22))
+    assert {r.id: (r.n, r.top) for r in again.read().collect()} == {0: (84, 21), 1: (92, 22), 2: (77, 20)}
+
+
 def test_incremental_sync_continues_from_its_mark(spark, workdir):
     t = lambda day: datetime(2026, 3, day)
     address = lambda rows: rows.selectExpr("'i' as _index", "'t' as _type", "string(id) as _id", "v")

@@ -66,6 +66,9 @@ def test_line_feed_each_line_once(spark, workdir):
 def test_word_count_stream_equals_batch(spark, workdir):
     watched, table, ckpt = f"{workdir}/in", f"{workdir}/t", f"{workdir}/c"
     texts = ["a b a\n", "b  c\n", "\n", "a\r\nz", "   \n"]
+    deep = "/".join(f"_{i}" for i in range(15))
+    _append(f"{watched}/{deep}/deep.txt", b"deep\n")
+    os.utime(f"{watched}/{deep}/deep.txt", (1_700_000_000, 1_700_000_000))
     for i, t in enumerate(texts):
         _append(f"{watched}/d{i}/f.txt", t.encode())
         os.utime(f"{watched}/d{i}/f.txt", (1_700_000_000 + i, 1_700_000_000 + i))
@@ -73,7 +76,7 @@ def test_word_count_stream_equals_batch(spark, workdir):
             jobs.start_word_count_stream(spark, watched, table, ckpt, max_files_per_trigger=1).awaitTermination()
     jobs.start_word_count_stream(spark, watched, table, ckpt, max_files_per_trigger=1).awaitTermination()
     got = dict(KeyedTable(spark, table, ["word"]).read().collect())
-    assert got == {"a": 3, "b": 2, "": 2, "c": 1, "z": 1}
+    assert got == {"a": 3, "b": 2, "": 2, "c": 1, "z": 1, "deep": 1}
 
 
 def test_snapshots_carry_the_minute_they_were_taken_in(spark, workdir):
