@@ -19,6 +19,11 @@ at their current end.  ``positions``, a JSON object of paths and bytes, says
 where to continue in files that were read before.  Files that appear later are
 read from their beginning.
 
+``maxBytesPerBatch`` limits how far one batch goes.  Files with unread bytes share
+it evenly, so a large one does not hold up the others.  The reader is not told where a
+stopped stream left off, so it notes what it planned in the file ``planned``;
+without that note a batch may be larger, but never misses or repeats a line.
+
 A file that became shorter than its recorded size was truncated or replaced and
 is read again from the start.  Names starting with '.' or '_' are skipped.
 Files elsewhere are opened through ``pyarrow.fs``, so the root may be any
@@ -98,6 +103,15 @@ def _line_start(handle, at: int) -> int:
     return 0
 
 
+def fair_share(sizes: list[int], budget: int) -> int:
+    """The most that each may take, at least 1, so that all together take about ``budget``."""
+    for k, size in enumerate(sorted(sizes)):
+        if size * (len(sizes) - k) > budget:
+            return max(1, budget // (len(sizes) - k))
+        budget -= size
+    return max(sizes, default=1)
+
+
 @dataclass
 class ByteRange(InputPartition):
     path: str
@@ -113,6 +127,9 @@ class LogTailStreamReader(DataSourceStreamReader):
         self.max_bytes = int(options.get("maxBytesPerPartition", 64 << 20))
         self.from_end = options.get("startPosition", "beginning") == "end"
         self.positions = json.loads(options.get("positions", "{}"))
+        self.max_batch = int(options.get("maxBytesPerBatch", 0))
+        self.note = options.get("planned")
+        self.planned: dict[str, list[int]] | None = None
         self.rotated = re.compile(f"(?:{options.get('rotatedSuffix', ROTATED_SUFFIX)})\\Z")
 
     def _files(self) -> dict[str, list[int]]:
@@ -139,8 +156,32 @@ class LogTailStreamReader(DataSourceStreamReader):
         return {"files": (files if self.from_end else {}) | read_before}
 
     def latestOffset(self) -> dict:
+        files = self._files()
+        if self.max_batch:
+            start = self._planned_before()
+            unread = {rel: range(lo, stop) for rel, lo, stop in self._unread(start, files)}
+            share = fair_share([len(r) for r in unread.values()], self.max_batch)
+            files |= {rel: [r[:share].stop, files[rel][1]] for rel, r in unread.items()}
+            if files != start:
+                self._note(files)
         # the mark makes the first batch differ from the start, so the start is recorded even without new lines
-        return {"files": self._files(), "followed": True}
+        return {"files": files, "followed": True}
+
+    def _planned_before(self) -> dict[str, list[int]]:
+        if self.planned is None and self.note:
+            filesystem, path = _filesystem(self.note)
+            if filesystem.get_file_info(path).size:
+                with filesystem.open_input_file(path) as file:
+                    self.planned = json.loads(file.read())
+        return self.initialOffset()["files"] if self.planned is None else self.planned
+
+    def _note(self, files: dict[str, list[int]]) -> None:
+        self.planned = files
+        if self.note:
+            filesystem, path = _filesystem(self.note)
+            filesystem.create_dir(path.rpartition("/")[0], recursive=True)
+            with filesystem.open_output_stream(path) as file:
+                file.write(json.dumps(files).encode())
 
     def _left_at(self, rel: str, number: int, start: dict[str, list[int]], by_number: dict[int, str]) -> int:
         """How far the file at ``rel`` was read before."""
@@ -151,17 +192,20 @@ class LogTailStreamReader(DataSourceStreamReader):
         # the number of a deleted file is given again, so only a log renamed within its live name counts
         return start[before][0] if before and rel != live and self._live(before) == live else 0
 
+    def _unread(self, start: dict[str, list[int]], end: dict[str, list[int]]) -> Iterator[tuple[str, int, int]]:
+        """Each file's bytes from ``start`` to ``end``."""
+        by_number = {number: rel for rel, (_, number) in start.items() if number}
+        for rel, (stop, number) in sorted(end.items()):
+            lo = self._left_at(rel, number, start, by_number)
+            yield rel, lo if lo <= stop else 0, stop  # shorter if truncated or replaced since the last batch
+
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
         _, base = _filesystem(self.root)
-        by_number = {number: rel for rel, (_, number) in start["files"].items() if number}
-        parts: list[InputPartition] = []
-        for rel, (stop, number) in sorted(end["files"].items()):
-            lo = self._left_at(rel, number, start["files"], by_number)
-            if stop < lo:  # truncated or replaced since the last batch
-                lo = 0
-            for at in range(lo, stop, self.max_bytes):
-                parts.append(ByteRange(base + rel, number, self._live(rel), at, min(stop, at + self.max_bytes)))
-        return parts
+        return [
+            ByteRange(base + rel, end["files"][rel][1], self._live(rel), at, min(stop, at + self.max_bytes))
+            for rel, lo, stop in self._unread(start["files"], end["files"])
+            for at in range(lo, stop, self.max_bytes)
+        ]
 
     def read(self, partition: ByteRange) -> Iterator[pa.RecordBatch]:
         filesystem, _ = _filesystem(self.root)

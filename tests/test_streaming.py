@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.operators.polls import snapshot_coverage
 from quarry.sinks.store import KeyedTable
 from quarry.streaming import jobs
-from quarry.streaming.logtail import LogTailStreamReader
+from quarry.streaming.logtail import LogTailStreamReader, fair_share
 
 
 def _append(path, data: bytes):
@@ -130,3 +130,27 @@ def test_a_log_renamed_after_planning_is_still_read(workdir):
     os.rename(f"{workdir}/logs/a.log", f"{workdir}/logs/a.log.1")
     _append(f"{workdir}/logs/a.log", b"another line\n")
     assert [r["message"] for part in batch for rows in reader.read(part) for r in rows.to_pylist()] == ["planned"]
+
+
+def test_a_backlog_is_read_in_limited_batches(spark, workdir):
+    logs, sink, ckpt = f"{workdir}/logs", f"{workdir}/sink", f"{workdir}/ckpt"
+    # Made-up log lines: one large file and three small ones.
+    sizes = {"a": 400, "b": 10, "c": 30, "d": 1}
+    for name, n in sizes.items():
+        _append(f"{logs}/{name}.log", b"".join(b"%s %d\n" % (name.encode(), i) for i in range(n)))
+    limited = {"max_bytes_per_batch": 1000, "max_bytes_per_partition": 300}
+    jobs.start_log_ingest(spark, logs, sink, ckpt, **limited).awaitTermination()
+    first = spark.read.parquet(sink)
+    assert first.count() < 200 and first.select("path").distinct().count() == 4
+    os.rename(f"{logs}/a.log", f"{logs}/a.log.1")
+    _append(f"{logs}/a.log", b"a 400\nunfinished")
+    assert 2 <= jobs.ingest_backlog(spark, logs, sink, ckpt, **limited) <= 4
+    got = sorted(r.message for r in spark.read.parquet(sink).collect())
+    assert got == sorted(["a 400", *(f"{name} {i}" for name, n in sizes.items() for i in range(n))])
+
+
+def test_small_files_leave_their_share_to_large_ones():
+    assert fair_share([5, 100, 100], 65) == 30
+    assert fair_share([5, 7], 65) == 7
+    assert fair_share([5, 5, 5], 2) == 1
+    assert fair_share([], 2) == 1
