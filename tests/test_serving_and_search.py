@@ -7,6 +7,8 @@ from collections import Counter
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from quarry.operators import search, serving
 
 START = datetime(2026, 3, 2, 10, tzinfo=timezone.utc)
@@ -53,23 +55,45 @@ def test_impact_matches_counting_around_each_action(spark):
     assert Counter(map(tuple, got.collect())) == Counter(want)
 
 
-def test_search_ranks_by_the_stated_score(spark):
-    words = ["Alpha", "beta", "gamma7", "ÉTÉ", "delta,", "x-ray", "日本", "the"]
-    docs = [("i", "t", str(k), " ".join(RNG.choices(words, k=RNG.randint(0, 9))), RNG.choice([None, "the beta", "the"])) for k in range(150)]
-    table = spark.createDataFrame([*docs, docs[0]], "_index string, _type string, _id string, title string, remark string")
-    queries = ["alpha BETA beta", "", "été ray", "unknown", "the", "the"]
+def slow_search(docs, queries):
+    """The ten best documents of each query, by scoring every document."""
     split = lambda s: [w.lower() for w in re.findall(r"[^\W_]+", s or "")]
     texts = {d[2]: Counter(split(d[3]) + split(d[4])) for d in docs}
     average = sum(map(Counter.total, texts.values())) / len(docs)
     want = []
     for q in set(queries):
         scores = {}
-        for i, tf in texts.items():
-            for w in set(split(q)) & set(tf):
-                df = sum(w in t for t in texts.values())
-                gain = math.log(1 + (len(docs) - df + 0.5) / (df + 0.5)) * 2.2 * tf[w] / (tf[w] + 0.3 + 0.9 * tf.total() / average)
-                scores[i] = scores.get(i, 0) + gain
+        for w in set(split(q)):
+            df = sum(w in t for t in texts.values())
+            for i, tf in texts.items():
+                if w in tf:
+                    gain = math.log(1 + (len(docs) - df + 0.5) / (df + 0.5)) * 2.2 * tf[w] / (tf[w] + 0.3 + 0.9 * tf.total() / average)
+                    scores[i] = scores.get(i, 0) + gain
         best = sorted(((-round(s, 6), i) for i, s in scores.items()))[:10]
         want += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    return sorted(want)
+
+
+DOCS = "_index string, _type string, _id string, title string, remark string"
+
+
+def test_search_ranks_by_the_stated_score(spark):
+    words = ["Alpha", "beta", "gamma7", "ÉTÉ", "delta,", "x-ray", "日本", "the"]
+    docs = [("i", "t", str(k), " ".join(RNG.choices(words, k=RNG.randint(0, 9))), RNG.choice([None, "the beta", "the"])) for k in range(150)]
+    table = spark.createDataFrame([*docs, docs[0]], DOCS)
+    queries = ["alpha BETA beta", "", "été ray", "unknown", "the", "the", "The THE", "the unknown 日本"]
     got = search.bm25_search(table, spark.createDataFrame([(q,) for q in queries], "query string"), ["title", "remark"])
-    assert sorted((r.query, r["rank"], r._id, r.score) for r in got.collect()) == sorted(want)
+    assert sorted((r.query, r["rank"], r._id, r.score) for r in got.collect()) == slow_search(docs, queries)
+
+
+def test_common_words_do_not_pair_queries_with_all_documents(spark):
+    names = [f"n{k}" for k in range(40)]
+    docs = [("i", "t", str(k), " ".join(["the", *RNG.choices(names, k=RNG.randint(1, 5))]), "the" * (k % 2)) for k in range(1500)]
+    queries = [f"the {a} {b}" for a, b in zip(names, names[1:], strict=False)] + ["the"]
+    table, asked = spark.createDataFrame(docs, DOCS), spark.createDataFrame([(q,) for q in queries], "query string")
+    got = search.bm25_search(table, asked, ["title", "remark"])
+    assert sorted((r.query, r["rank"], r._id, r.score) for r in got.collect()) == slow_search(docs, queries)
+    words = asked.select(F.split("query", " ").alias("words")).select("words", F.explode("words").alias("word"))
+    postings = search._weighted(table, words, ["title", "remark"])
+    blocks = postings.groupBy("word", "block").agg(F.count("*").alias("docs"), F.min("weight").alias("bottom"), F.max("weight").alias("top"))
+    assert search._plan(words, blocks, 10).where("word = 'the' and leading").count() == 1
