@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.reconcile import differing_ranges, split_by_ranges
+
 PAYLOAD = ["type", "form_no", "title", "status", "amount", "owner", "created_at", "updated_at", "remark", "priority"]
 
 
@@ -220,12 +222,18 @@ def conflicting_rows(raw: DataFrame) -> DataFrame:
 
 
 def sync_reconcile(raw: DataFrame, docs: DataFrame, index: str = "records-v2") -> DataFrame:
-    """State of each id between the document table and the latest poll."""
+    """State of each id between the document table and the latest poll.
+
+    Ranges of ids that are equal on both sides are told by their sums; only the
+    rows of the others are paired.
+    """
     compared = ["id", "type", "form_no", "title", "status", "amount", "owner", "created_at", "updated_at", "remark"]
-    cur = latest_poll(raw).select(F.struct(*compared).alias("p"), "id")
-    d = docs.where((F.col("_index") == index) & F.col("id").isNotNull()).select(
-        "id", F.struct(*compared).alias("d")
-    )
+    rows = raw.where(F.date_trunc("minute", "polled_at") == _last_minute(raw))
+    held = docs.where((F.col("_index") == index) & F.col("id").isNotNull())
+    ranges = differing_ranges(held, rows, "id", compared)
+    unequal, equal = split_by_ranges(rows, "id", ranges)
+    cur = versions(unequal).select(F.struct(*compared).alias("p"), "id")
+    d = split_by_ranges(held, "id", ranges)[0].select("id", F.struct(*compared).alias("d"))
     # An id held by several documents is 'same' when any of them matches.
     d = d.groupBy("id").agg(F.collect_set("d").alias("ds"))
     joined = cur.join(d, "id", "full_outer")
@@ -235,7 +243,7 @@ def sync_reconcile(raw: DataFrame, docs: DataFrame, index: str = "records-v2") -
         .when(F.exists("ds", lambda x: x.eqNullSafe(F.col("p"))), "same")
         .otherwise("stale")
     )
-    return joined.select("id", state.alias("state"))
+    return joined.select("id", state.alias("state")).union(equal.select("id", F.lit("same")))
 
 
 def snapshot_coverage(snapshots: DataFrame) -> DataFrame:

@@ -314,3 +314,27 @@ SELECT date_trunc('minute', polled_at) AS poll_minute, * EXCLUDE (polled_at) FRO
 JSON_LINES_EXPORT_SQL = "SELECT * FROM record_polls"
 
 LINE_FEED_SQL = "SELECT arrived_at, host, message, 'stdin' AS type FROM console_lines"
+
+# The documents count as a poll before the first; each id's last change dates its document.
+INDEX_MIRROR_SQL = """
+WITH minutes AS (SELECT m, row_number() OVER (ORDER BY m) AS k FROM (SELECT DISTINCT date_trunc('minute', polled_at) AS m FROM record_polls)),
+ranked AS (SELECT *, date_trunc('minute', polled_at) AS m,
+             row_number() OVER (PARTITION BY date_trunc('minute', polled_at), id ORDER BY polled_at DESC, title) AS rn FROM record_polls),
+docs AS (SELECT DISTINCT * FROM index_docs),
+versions AS (
+  SELECT k, CAST(id AS VARCHAR) AS _id, m AS since,
+         row(id, type, form_no, title, status, amount, owner, created_at, updated_at, remark, priority) AS v
+  FROM ranked JOIN minutes USING (m) WHERE rn = 1
+  UNION ALL
+  SELECT 0, _id, indexed_at, row(id, type, form_no, title, status, amount, owner, created_at, updated_at, remark, CAST(NULL AS INT))
+  FROM docs WHERE _index = 'records-v2' AND _type = 'record'),
+marked AS (SELECT *, lag(k) OVER w = k - 1 AND v IS NOT DISTINCT FROM lag(v) OVER w AS same FROM versions WINDOW w AS (PARTITION BY _id ORDER BY k)),
+dated AS (SELECT _id, max(k) AS k, max(since) FILTER (WHERE same IS NOT TRUE AND k > 0) AS changed, max(since) FILTER (WHERE k = 0) AS indexed FROM marked GROUP BY _id)
+SELECT 'records-v2' AS _index, 'record' AS _type, _id, p.id, p.type, p.form_no, p.title, p.status, p.amount, p.owner, p.created_at,
+       p.updated_at, p.remark, p.priority, coalesce(d.changed, d.indexed) AS indexed_at
+FROM dated d JOIN minutes USING (k) JOIN ranked p ON p.m = minutes.m AND CAST(p.id AS VARCHAR) = _id AND rn = 1
+WHERE k = (SELECT max(k) FROM minutes)
+UNION ALL
+SELECT _index, _type, _id, id, type, form_no, title, status, amount, owner, created_at, updated_at, remark, NULL, indexed_at
+FROM docs WHERE NOT (_index = 'records-v2' AND _type = 'record')
+"""
