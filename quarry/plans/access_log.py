@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import accesslog as L
-from quarry.functions.ipaddr import canonical_client
-from quarry.operators import graph, models, serving, sketches, templates
+from quarry.functions.ipaddr import address_bits, address_family, address_text
+from quarry.operators import funnel, graph, models, networks, serving, sketches, templates
 from quarry.operators import requests as R
-from quarry.session import staged
+from quarry.session import fresh_dir, staged
+from quarry.sinks.latency import HourlyLatency
 from quarry.sources.tables import load
 
 
@@ -137,13 +138,31 @@ def approx_top_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def client_address_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests per canonical client address; spellings are folded after a
-    per-spelling pre-aggregation, so the converter sees distinct texts only."""
+    """Requests per client address, however it is spelled; each spelling is read once."""
     spellings = _requests(spark, tables_dir).groupBy("clientIP").agg(F.count(F.lit(1)).alias("requests"))
-    canon = spellings.select("clientIP", "requests", canonical_client(F.col("clientIP")).alias("c"))
-    return canon.groupBy(F.col("c.client").alias("client"), F.col("c.family").alias("family")).agg(
+    clients = spellings.select(address_bits(F.col("clientIP")).alias("bits"), "requests").groupBy("bits").agg(
         F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("spellings")
     )
+    return clients.select(address_text(F.col("bits")).alias("client"), address_family(F.col("bits")).alias("family"), "requests", "spellings")
+
+
+def heavy_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Networks of any size with at least 1% of all requests outside the heavy networks in them."""
+    return networks.heavy_networks(_requests(spark, tables_dir))
+
+
+def order_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each login was followed by a look at the cart, and that by an order, 30 minutes apart at most."""
+    below = lambda root: (F.col("req_path") == root) | F.startswith("req_path", F.lit(root + "/"))
+    steps = {"login": F.col("req_path") == "/login", "cart": below("/cart"), "order": below("/api/v1/orders")}
+    return funnel.followed_steps(_requests(spark, tables_dir), steps)
+
+
+def latency_last_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentiles of each path's response times over the 24 hours up to each hour, from stored hourly summaries."""
+    summaries = HourlyLatency(spark, fresh_dir(spark, "hourly-latency"))
+    summaries.add(_requests(spark, tables_dir), 0)
+    return summaries.percentiles(24)
 
 
 def duration_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,6 +387,27 @@ SELECT host, CAST(coalesce(event_time, first_received) AS DATE) AS event_date, p
 FROM lines
 """
 
+ORDER_FUNNEL_SQL = REQUESTS_CTE_SQL + """
+, carts AS (SELECT * FROM timed WHERE req_path = '/cart' OR starts_with(req_path, '/cart/')),
+orders_ AS (SELECT * FROM timed WHERE req_path = '/api/v1/orders' OR starts_with(req_path, '/api/v1/orders/'))
+SELECT l.path, l.byte_offset, l.clientIP, l.event_time AS login_at, min(c.event_time) AS cart_at, min(o.event_time) AS order_at
+FROM (SELECT * FROM timed WHERE req_path = '/login') l
+LEFT JOIN carts c ON c.clientIP = l.clientIP AND c.event_time > l.event_time AND c.event_time <= l.event_time + INTERVAL 30 MINUTE
+LEFT JOIN orders_ o ON o.clientIP = c.clientIP AND o.event_time > c.event_time AND o.event_time <= c.event_time + INTERVAL 30 MINUTE
+GROUP BY ALL
+"""
+
+LOG_TIMELINE_SQL = REQUESTS_CTE_SQL + """
+, filled AS (
+  SELECT path, byte_offset, message, coalesce(
+    last_value(event_time IGNORE NULLS) OVER (PARTITION BY path ORDER BY byte_offset ROWS UNBOUNDED PRECEDING),
+    first_value(event_time IGNORE NULLS) OVER (PARTITION BY path ORDER BY byte_offset
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS event_time
+  FROM lines)
+SELECT row_number() OVER (ORDER BY event_time NULLS LAST, path, byte_offset) AS position, event_time, path, byte_offset, message
+FROM filled
+"""
+
 # Log files as written: distinct lines in byte_offset order, each ended by LF.
 LOG_FILE_LINES_SQL = """
 WITH firsts AS (

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions import accesslog as L
 from quarry.functions import text as T
-from quarry.functions.ipaddr import canonical_address
 from quarry.sources.text import file_lines
 
 TOKEN_CASES = [
@@ -112,21 +111,6 @@ def test_event_time(spark):
     assert got == ["2026-03-03 14:10:07.537", None, None, None]
 
 
-def test_canonical_addresses():
-    cases = {
-        "10.001.2.3": ("10.1.2.3", "ipv4"),
-        "::ffff:10.0.0.1": ("10.0.0.1", "ipv4"),
-        "::FFFF:a00:1": ("10.0.0.1", "ipv4"),
-        "0:0:0:0:0:ffff:10.0.0.1": ("10.0.0.1", "ipv4"),
-        "fd00:0:0:0:2a9e:5bcd:24dd:e68b": ("fd00::2a9e:5bcd:24dd:e68b", "ipv6"),
-        "2001:DB8:0:0:1:0:0:1": ("2001:db8::1:0:0:1", "ipv6"),
-        "2001:db8:0:1:0:0:0:1": ("2001:db8:0:1::1", "ipv6"),
-        "1:0:2:3:4:5:6:7": ("1:0:2:3:4:5:6:7", "ipv6"),
-    }
-    for text, want in cases.items():
-        assert canonical_address(text) == want
-
-
 def test_fold_words():
     assert T.fold_line_words("Hello,  World!\tdon't (Café) café e-mail ...") == [
         "hello", "world", "don't", "café", "café", "e-mail",

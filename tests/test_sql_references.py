@@ -3,11 +3,18 @@ DuckDB over the same Parquet tables."""
 
 import pytest
 
+from quarry.operators import timeline
 from quarry.plans import access_log as A
 from quarry.plans import records as R
+from quarry.sources.tables import load
 from tests.compare import diff, duck, rows_of_duck, rows_of_spark
 from tests.conftest import data_dir
 
+
+def log_timeline(spark, tables_dir):
+    return timeline.log_timeline(load(spark, tables_dir, "log_lines"))
+
+
 CASES = [
     (A.log_extract, A.LOG_EXTRACT_SQL),
     (A.log_unmatched, A.LOG_UNMATCHED_SQL),
@@ -29,6 +36,8 @@ CASES = [
     (A.request_bursts, A.REQUEST_BURSTS_SQL),
     (A.traffic_anomalies, A.TRAFFIC_ANOMALIES_SQL),
     (A.archive_rows, A.LOG_PARTITIONED_ARCHIVE_SQL),
+    (A.order_funnel, A.ORDER_FUNNEL_SQL),
+    (log_timeline, A.LOG_TIMELINE_SQL),
     (R.change_capture, R.CHANGE_CAPTURE_SQL),
     (R.status_transitions, R.STATUS_TRANSITIONS_SQL),
     (R.record_history, R.RECORD_HISTORY_SQL),
