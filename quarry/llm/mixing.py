@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.ranges import ranked
+from quarry.operators.ranks import ranked
 from quarry.session import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -107,8 +107,10 @@ def mix(
 def mixed(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` with every row repeated as often as the mix takes it.
 
-    Rows that share an id are taken equally often.
+    Rows that share an id are taken equally often, all columns are kept, and
+    rows without words are taken like others of their source.
     """
     plan = mix(docs, id_col=id_col, **options).groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").alias("_copies"))
-    joined = docs.join(plan.where("_copies > 0"), F.col(id_col).eqNullSafe(F.col("_id")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"))
+    joined = rows.join(plan.where("_copies > 0"), F.col("row")[id_col].eqNullSafe(F.col("_id")))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select("row.*")

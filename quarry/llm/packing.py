@@ -5,7 +5,7 @@ that can hold it and has no conflict with it; the search goes on to the next
 larger room until one is found, else a new bin is opened.  Each bin carries a
 bitmap of its sources and one of its duplicate clusters:
 
-* copies of one text never share a sequence;
+* copies of one text, or documents of one near-duplicate group, never share a sequence;
 * documents of one source share none either.  A source with more documents than
   there are sequences to fill is split evenly into as few parts as have no more,
   and a sequence holds one document of each part at most.
@@ -87,18 +87,22 @@ def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int) -
     return bins
 
 
-def _grouped(docs: DataFrame, capacity: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
-    """The columns to pack, dealt into groups of about ``GROUP_BINS`` sequences."""
+def _grouped(docs: DataFrame, capacity: int, id_col: str, text_col: str, source_col: str, cluster_col: str | None) -> DataFrame:
+    """The columns of documents with words, dealt into groups of about ``GROUP_BINS`` sequences."""
     words = docs.agg(F.sum(word_count(F.col(text_col)))).first()[0] or 0
     groups = max(1, ceil(words / (capacity * GROUP_BINS)))
-    return docs.select(
+    cluster = F.xxhash64(text_col)
+    if cluster_col is not None:
+        cluster = F.when(F.col(cluster_col).isNotNull(), F.xxhash64(cluster_col)).otherwise(cluster)
+    rows = docs.select(
         F.pmod(F.xxhash64(id_col, text_col), F.lit(groups)).alias("group"),
         F.col(id_col).alias("id"),
         F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source"),
-        F.xxhash64(text_col).alias("cluster"),
+        cluster.alias("cluster"),
         word_count(F.col(text_col)).alias("length"),
         F.col(text_col).cast("binary").alias("text"),
     )
+    return rows.where("length > 0")
 
 
 def _packed(group: pa.Table, capacity: int) -> Iterator[tuple[int, list[Piece]]]:
@@ -111,13 +115,21 @@ def _packed(group: pa.Table, capacity: int) -> Iterator[tuple[int, list[Piece]]]
 _ORDER = [("length", "descending"), ("cluster", "ascending"), ("id", "ascending")]
 
 
-def pack(docs: DataFrame, capacity: int, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+def pack(
+    docs: DataFrame,
+    capacity: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    cluster_col: str | None = None,
+) -> DataFrame:
     """``(bin_id, offset, id, start, length)``: where each piece of each document lies, in words.
 
     Null and empty texts take no place.  A null source is a source of its own.
-    Repeated rows are packed as copies of each other.  Other columns are ignored.
+    Repeated rows are packed as copies of each other.  ``cluster_col`` may name the near-duplicate
+    group of each document; without it, or where it is null, equal texts are a group.  Other columns are ignored.
     """
-    rows = _grouped(docs, capacity, id_col, text_col, source_col).drop("text")
+    rows = _grouped(docs, capacity, id_col, text_col, source_col, cluster_col).drop("text")
     kind = rows.schema["id"].dataType.simpleString()
 
     def run(group: pa.Table) -> pa.Table:
@@ -138,10 +150,13 @@ def pack(docs: DataFrame, capacity: int, id_col: str = "doc_id", text_col: str =
     )
 
 
-def _slice(text: bytes, start: int, length: int) -> bytes:
-    """The text from its word ``start`` on, ``length`` words, white space within kept."""
-    spans = [m.span() for m in WORD.finditer(text)][start : start + length]
-    return text[spans[0][0] : spans[-1][1]]
+def _slices(text: bytes, pieces: list[Piece]) -> Iterator[tuple[Piece, bytes]]:
+    """The words of each piece of one text, white space within kept; the text is read once."""
+    pieces = sorted(pieces)
+    wanted = {edge for p in pieces for edge in (p.start, p.start + p.length - 1)}
+    spans = {k: m.span() for k, m in enumerate(WORD.finditer(text)) if k in wanted}
+    for p in pieces:
+        yield p, text[spans[p.start][0] : spans[p.start + p.length - 1][1]]
 
 
 def packed_sequences(
@@ -151,26 +166,32 @@ def packed_sequences(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    cluster_col: str | None = None,
 ) -> DataFrame:
     """``(bin_id, ids, n_words, text)``: one row for each training sequence.
 
     The packing is that of ``pack``; texts travel with their documents, so they
     are shuffled once.
     """
-    rows = _grouped(docs, capacity, id_col, text_col, source_col)
+    rows = _grouped(docs, capacity, id_col, text_col, source_col, cluster_col)
     kind = rows.schema["id"].dataType.simpleString()
 
     def run(group: pa.Table) -> pa.Table:
         group = group.sort_by(_ORDER)
         ids, texts = group.column("id").to_pylist(), group.column("text")
+        bins = list(_packed(group, capacity))
+        by_doc = defaultdict(list)
+        for piece in (p for _, pieces in bins for p in pieces):
+            by_doc[piece.doc].append(piece)
+        cut = {piece: part for doc, pieces in by_doc.items() for piece, part in _slices(texts[doc].as_py(), pieces)}
         sequences = [
             {
                 "bin_id": number,
                 "ids": [ids[p.doc] for p in pieces],
                 "n_words": sum(p.length for p in pieces),
-                "text": separator.encode().join(_slice(texts[p.doc].as_py(), p.start, p.length) for p in pieces).decode("utf-8", "replace"),
+                "text": separator.encode().join(map(cut.pop, pieces)).decode("utf-8", "replace"),
             }
-            for number, pieces in _packed(group, capacity)
+            for number, pieces in bins
         ]
         fields = [("bin_id", pa.int64()), ("ids", pa.list_(group.schema.field("id").type)), ("n_words", pa.int64()), ("text", pa.string())]
         return pa.Table.from_pylist(sequences, pa.schema(fields))

@@ -77,8 +77,10 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each document lies in training sequences of 2,048 words."""
-    return packing.pack(_table(spark, tables_dir, "documents"), capacity=2048)
+    """Where each document lies in training sequences of 2,048 words, near duplicates apart."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2).select("doc_id", "component_id")
+    return packing.pack(docs.join(groups, "doc_id"), capacity=2048, cluster_col="component_id")
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

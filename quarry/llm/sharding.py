@@ -5,7 +5,8 @@ sample that draws each record in proportion to its size gives quantiles of that
 order as boundaries of ranges.  Ranges that turn out overfull are sampled again
 and subdivided, also inside a large group of equal texts.  Exact sizes of the
 ranges then place every record, and shards end where their share of the bytes
-is reached.
+is reached.  A range is overfull by its bytes or by its records, so very many
+tiny texts are subdivided too.
 """
 
 from __future__ import annotations
@@ -38,27 +39,31 @@ def _range_of(cuts: Cuts):
 
 
 def _ranges(rows: DataFrame, pieces: int) -> tuple[Cuts, list[tuple[int, int]]]:
-    """Boundaries of about ``pieces`` ranges, and the exact bytes and rows of each range."""
+    """Boundaries of about twice as many ranges as ``pieces``, and the exact bytes and rows of each range.
+
+    No range has more than twice its fair share of bytes or of rows, unless records can't be told apart or one fills it.
+    """
     cuts: Cuts = []
+    n_bytes, n_rows = rows.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
+    load = F.col("size") * (pieces / max(1, n_bytes)) + F.lit(pieces / max(1, n_rows))
     while True:
         sizes = {
             r["range"]: r
             for r in rows.groupBy(_range_of(cuts).alias("range"))
-            .agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"), F.max("size").alias("largest"))
+            .agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"), F.sum(load).alias("load"), F.max(load).alias("largest"))
             .collect()
         }
-        fair = max(1, sum(r["bytes"] for r in sizes.values()) / pieces)
-        overfull = [k for k, r in sizes.items() if r["bytes"] > max(2 * fair, 1.5 * r["largest"])]
+        overfull = [k for k, r in sizes.items() if r["load"] > max(2, 1.5 * r["largest"])]
         drawn = defaultdict(list)
         if overfull:
             chance = F.pmod(F.xxhash64("tie", F.lit(len(cuts))), F.lit(1 << 30)) / float(1 << 30)
             sample = rows.withColumn("range", _range_of(cuts)).where(F.col("range").isin(overfull))
-            for r in sample.where(chance < F.col("size") * (DRAWS / fair)).select("range", "place", "tie").collect():
+            for r in sample.where(chance < load * DRAWS).select("range", "place", "tie").collect():
                 drawn[r["range"]].append((r["place"], r["tie"]))
         more = set()
         for k, keys in drawn.items():
             keys.sort()
-            parts = ceil(sizes[k]["bytes"] / fair)
+            parts = ceil(sizes[k]["load"])
             more |= {keys[len(keys) * i // parts] for i in range(1, parts)}
         if not more - set(cuts):  # nothing is overfull, or only records that can't be told apart are left
             return cuts, [(sizes[k]["bytes"], sizes[k]["rows"]) if k in sizes else (0, 0) for k in range(len(cuts) + 1)]

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows of a block, and queries that visit a block together.
+# Rows of a block, and queries that visit a block together: it is sent and sorted once for all of them.
 BLOCK_ROWS = 8192
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = 16_384
 FIRST_STEP = 8
 
 
@@ -84,10 +84,11 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     Both tables hold ``(vec_id, vector)`` with integer components.  A vector is
     no result of the query with its own id.  Ties go to the smaller id.  Rows
     with a null id or vector take no part; components that one of two vectors
-    lacks count as zero.
+    lacks count as zero.  A repeated query is asked once, by its least vector if
+    these differ; a repeated row is listed as often as it occurs.
     """
     there = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
-    queries, vectors = queries.where(there), vectors.where(there)
+    queries, vectors = queries.where(there).groupBy("vec_id").agg(F.min("vector").alias("vector")), vectors.where(there)
     query_blocks = max(1, ceil(queries.count() / BLOCK_QUERIES))
     row_blocks = max(1, ceil(vectors.count() / BLOCK_ROWS))
 

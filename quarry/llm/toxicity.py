@@ -120,7 +120,7 @@ class ToxicityModel:
     base_rate: float
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """``(id, score)`` of every row, from 0 to 1; null texts count as empty and other columns are ignored."""
+        """``(id, score)`` of every row, from 0 to 1; null texts count as empty, repeated rows score alike and other columns are ignored."""
         rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
         if self.trees is None:
             return rows.select(F.col("id").alias(id_col), F.lit(self.base_rate).alias("score"))
@@ -139,16 +139,15 @@ def fit(labelled: DataFrame, docs: DataFrame, most_rows: int = 20_000, id_col: s
 
     At most about ``most_rows`` labelled rows are used, chosen by a hash of the
     id; a quarter of them calibrates.  Without both labels the score is the
-    share of toxic rows, 0 if there are none.
+    share of toxic rows, 0 if there are none.  Repeated rows count as often as they
+    occur; other columns are ignored.
     """
     known = labelled.select(F.col(id_col).alias("_id"), F.col("label").cast("int").alias("label")).dropna()
     share = min(1.0, most_rows / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_000)) < round(share * 1_000_000))
     # the sample's size is bounded, so every executor can hold its ids
     sample = staged(
-        docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(
-            F.col("_id").alias("id"), F.col(text_col).alias("text"), "label"
-        ),
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), F.col("id") == F.col("_id")).drop("_id"),
         "labelled",
     )
     calibrating = F.pmod(F.xxhash64("id", F.lit("calibrate")), F.lit(4)) == 0

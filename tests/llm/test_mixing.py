@@ -60,3 +60,13 @@ def test_empty_tables(spark):
     assert mixing.mix(docs).count() == 0
     blank = spark.createDataFrame([(1, None, None), (2, "", "a")], docs.schema)
     assert [(r.target, r.copies) for r in mixing.mix(blank).collect()] == [(0.0, 0), (0.0, 0)]
+
+
+def test_any_column_names_are_kept(spark):
+    docs = spark.createDataFrame(
+        [(i, f"some words {i}", "ab"[i % 2], i, 1, 2, 3) for i in range(60)],
+        "doc_id long, text string, source string, _id long, _copies int, _copy int, row int",
+    )
+    out = mixing.mixed(docs)
+    assert out.columns == docs.columns
+    assert all(r.doc_id == r._id and tuple(r)[4:] == (1, 2, 3) for r in out.collect())

@@ -65,3 +65,49 @@ def test_sequences_hold_the_texts(spark):
     assert Counter(w for r in got for w in r.text.split()) == words
     assert all(len(r.text.split()) == r.n_words <= 100 for r in got)
     assert packing.packed_sequences(docs.limit(0), 100).count() == packing.pack(docs.limit(0), 100).count() == 0
+
+
+def slow_best_fit(lengths, sources, clusters, capacity):
+    """Looks at every bin for each document, the longest first."""
+    bins = []
+    for i in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
+        fits = [
+            b for b in bins
+            if sum(lengths[j] for j in b) + lengths[i] <= capacity and all(sources[j] != sources[i] and clusters[j] != clusters[i] for j in b)
+        ]
+        tightest = min(fits, key=lambda b: capacity - sum(lengths[j] for j in b), default=None)
+        if tightest is None:
+            bins.append([i])
+        else:
+            tightest.append(i)
+    return bins
+
+
+def test_matches_looking_at_every_bin():
+    rng = random.Random(8)
+    for _ in range(40):
+        n = rng.randint(1, 60)
+        lengths = [rng.randint(1, 99) for _ in range(n)]
+        least = ceil(sum(lengths) / 100)
+        sources = [i // least for i in range(n)]  # no source has more documents than there are bins to fill
+        rng.shuffle(sources)
+        clusters = [rng.randrange(n) for _ in range(n)]
+        got = packing.best_fit(lengths, sources, clusters, 100)
+        assert [sorted(p.doc for p in b) for b in got] == [sorted(b) for b in slow_best_fit(lengths, sources, clusters, 100)]
+
+
+def test_near_duplicates_are_kept_apart(spark):
+    rows = [(i, f"nearly equal text {i}", i % 4, str(i)) for i in range(40)] + [(99, "alone", None, "x"), (98, "alone", None, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, family int, source string")
+    bins = {}
+    for r in packing.pack(docs, 100, cluster_col="family").collect():
+        bins.setdefault(r.bin_id, []).append("alone" if r.doc_id > 90 else r.doc_id % 4)
+    assert sum(map(len, bins.values())) == 42
+    assert all(len(set(b)) == len(b) for b in bins.values())
+
+
+def test_a_very_long_text_is_cut_in_one_reading(spark):
+    text = "word " * 1_500_000
+    docs = spark.createDataFrame([(1, text, "a")], "doc_id long, text string, source string")
+    got = packing.packed_sequences(docs, 100).selectExpr("sum(n_words)", "count(*)", "max(length(text))").first()
+    assert tuple(got) == (1_500_000, 15_000, 499)

@@ -2,6 +2,7 @@ import random
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import sharding
 
@@ -45,3 +46,25 @@ def test_written_shards_hold_every_row_in_order(spark, workdir):
     back = spark.read.parquet(f"{workdir}/shards")
     assert {r.doc_id: r.text for r in back.collect()} == {r.doc_id: r.text for r in docs.collect()}
     assert back.select("shard").distinct().count() == 4
+
+
+def test_places_match_dealing_out_in_order(spark):
+    docs = spark.createDataFrame(made_up_docs(), "doc_id long, text string")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    keys = docs.select(F.xxhash64(text), F.xxhash64("doc_id"), "doc_id", F.octet_length(text) + 1).collect()
+    total, before, want, filled = sum(r[3] for r in keys), 0, [], {}
+    for _, _, doc_id, size in sorted(keys, key=lambda r: r[:2]):
+        shard = int((2 * before + size) / (2 * total) * 16)
+        want.append((doc_id or -1, shard, filled.setdefault(shard, 0)))
+        filled[shard] += 1
+        before += size
+    got = sharding.assign_shards(docs, 16).collect()
+    assert sorted((r.doc_id or -1, r.shard, r.slot) for r in got) == sorted(want)
+
+
+def test_ranges_are_bounded_by_rows_too(spark):
+    rows = [(i, 1, i % 5 if i < 9000 else 7 * i, i) for i in range(12_000)] + [(20_000, 40_000, 3, 3)]
+    table = spark.createDataFrame(rows, "id long, size long, place long, tie long")
+    cuts, sizes = sharding._ranges(table, 20)
+    assert sum(n for _, n in sizes) == 12_001
+    assert max(n for _, n in sizes) <= 2 * 12_001 / 20

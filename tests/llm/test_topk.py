@@ -32,3 +32,10 @@ def test_few_rows_and_odd_components(spark):
     vectors = table.select("vec_id", topk.scaled(F.col("v")).alias("vector"))
     assert [tuple(r) for r in topk.top_k(vectors.where("vec_id = 0"), vectors, 10).collect()] == [(0, 1, 1, 512 * 1024 - 1024)]
     assert topk.top_k(vectors.limit(0), vectors.limit(0), 10).count() == 0
+
+
+def test_repeated_queries_are_asked_once(spark):
+    rows = [(0, [1, 2]), (0, [1, 2]), (1, [3, 0]), (1, [3, 0]), (2, [0, 1])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<bigint>")
+    got = topk.top_k(vectors.where("vec_id = 0"), vectors, 10).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 1, 3), (0, 2, 1, 3), (0, 3, 2, 2)]

@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from quarry.llm import toxicity
 
 # Texts and labels below are made up for the test.
@@ -40,3 +42,10 @@ def test_one_label_or_none(spark):
     labels = spark.createDataFrame([(1, 0)], "doc_id long, label int")
     assert [r.score for r in toxicity.fit(labels, docs).score(docs).collect()] == [0.0, 0.0]
     assert toxicity.fit(labels.limit(0), docs).score(docs.limit(0)).count() == 0
+
+
+def test_documents_may_have_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(i, "you idiot" if i % 2 else "a fine day", "x", i) for i in range(80)], "doc_id long, text string, label string, _id long")
+    labelled = docs.select("doc_id", (F.col("doc_id") % 2).alias("label"))
+    scores = {r.doc_id: r.score for r in toxicity.fit(labelled, docs).score(docs).collect()}
+    assert min(scores[i] for i in range(1, 80, 2)) > max(scores[i] for i in range(0, 80, 2))
