@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.requests import timed
 
-HOUR_US = 3_600_000_000
+SECOND_US, MINUTE_US, HOUR_US = 10**6, 60 * 10**6, 3600 * 10**6
 MICROS = "decimal(38,12)"  # exact times: durations may be finer than a microsecond
 
 
@@ -17,7 +17,7 @@ def requests_in_flight(reqs: DataFrame) -> DataFrame:
 
     A request is in flight from its start, included, to its end, excluded; at
     its own start it always is.  Starts and ends are summed per instant, then
-    along each hour, and what earlier hours leave open is added.
+    along each minute, and what earlier minutes leave open is added.
     """
     start = F.unix_micros("event_time").cast(MICROS)
     lasts = F.coalesce(F.expr("try_cast(duration as decimal(24,12))"), F.lit(10**11).cast("decimal(24,12)"))
@@ -34,13 +34,13 @@ def requests_in_flight(reqs: DataFrame) -> DataFrame:
     )
     instants = spans.select(F.inline(marks)).groupBy("at").agg(*(F.sum(c).alias(c) for c in ("starts", "ended", "gone")))
     left = F.col("starts") - F.col("ended") - F.col("gone")
-    timeline = instants.select("*", left.alias("left"), F.floor(F.col("at") / HOUR_US).cast("bigint").alias("hour"))
+    timeline = instants.select("*", left.alias("left"), F.floor(F.col("at") / MINUTE_US).cast("bigint").alias("minute"))
     earlier = lambda w: F.coalesce(F.sum("left").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    hours = timeline.groupBy("hour").agg(F.sum("left").alias("left"))
-    open_before = hours.select("hour", earlier(Window.orderBy("hour")).alias("open"))  # one row an hour
-    here = timeline.select("*", earlier(Window.partitionBy("hour").orderBy("at")).alias("before")).join(open_before, "hour")
+    minutes = timeline.groupBy("minute").agg(F.sum("left").alias("left"))
+    open_before = minutes.select("minute", earlier(Window.orderBy("minute")).alias("open"))  # one row a minute
+    here = timeline.select("*", earlier(Window.partitionBy("minute").orderBy("at")).alias("before")).join(open_before, "minute")
     busy = here.where("starts > 0").withColumn("flying", F.expr("open + before + starts - ended"))
-    return busy.groupBy("hour").agg(
+    return busy.groupBy(F.floor(F.col("minute") / 60).alias("hour")).agg(
         F.sum("starts").alias("requests"),
         F.max("flying").alias("peak"),
         F.min_by("at", F.struct(-F.col("flying"), "at")).alias("at"),
@@ -56,20 +56,30 @@ def action_impact(actions: DataFrame, reqs: DataFrame, minutes: int = 5) -> Data
     """Requests and their mean duration in the ``minutes`` before and after each
     distinct row of ``actions`` (arrived_at, host, message).
 
-    Requests are summed per instant and cut into slots as long as the span, so
-    an action meets only the requests of its own slot and the two beside it.
+    Requests are summed per second, and an action meets the seconds of three
+    slots as long as the span: its own and the two beside it.  Only in the seconds
+    where a side begins or ends are requests told apart by their exact time.
     """
-    span = minutes * 60 * 10**6
-    slot = lambda at: F.floor(at / span)
+    span = minutes * MINUTE_US
     at = F.unix_micros("event_time")
+    totals = [F.sum("n").alias("n"), F.sum("total").alias("total")]
     instants = timed(reqs).groupBy(at.alias("at")).agg(F.count(F.lit(1)).alias("n"), F.sum("duration_num").alias("total"))
-    arrived = F.unix_micros("arrived_at")
+    instants = instants.withColumn("second", F.floor(F.col("at") / SECOND_US))
+    seconds = instants.groupBy("second").agg(*totals).withColumn("slot", F.floor(F.col("second") * SECOND_US / span))
+
     keys = ["arrived_at", "host", "message"]
-    asked = actions.select(*keys).distinct().select(
-        "*", F.explode(F.sequence(slot(arrived) - 1, slot(arrived) + 1)).alias("slot")
-    )
-    met = asked.join(instants.withColumn("slot", slot(F.col("at"))), "slot", "left")
-    gap = F.col("at") - arrived
+    arrived = F.unix_micros("arrived_at")
+    edges = F.array(*(F.floor((arrived + shift) / SECOND_US) for shift in (-span, 0, span)))
+    asked = actions.select(*keys).distinct().select("*", arrived.alias("arrived"), edges.alias("edges"))
+    slot = F.floor(F.col("arrived") / span)
+    whole = asked.withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1))).join(seconds, "slot")
+    whole = whole.where(~F.array_contains("edges", F.col("second"))).withColumn("at", F.col("second") * SECOND_US)
+    partly = asked.withColumn("second", F.explode(F.array_distinct("edges"))).join(instants, "second")
+
+    columns = [*keys, "arrived", "at", "n", "total"]
+    none = asked.select(*keys, "arrived", *(F.lit(None).alias(c) for c in ("at", "n", "total")))
+    met = whole.select(*columns).unionByName(partly.select(*columns)).unionByName(none)
+    gap = F.col("at") - F.col("arrived")
     sides = {"before": (gap >= -span) & (gap < 0), "after": (gap >= 0) & (gap < span)}
     sums = met.groupBy(*keys).agg(
         *(F.coalesce(F.sum(F.when(side, F.col("n"))), F.lit(0)).alias(f"requests_{name}") for name, side in sides.items()),

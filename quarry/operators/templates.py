@@ -32,7 +32,7 @@ def template_of(message: Column) -> Column:
 
 
 def mine_templates(log: DataFrame) -> DataFrame:
-    """``template``, ``lines`` (deliveries), ``example`` (one raw line)."""
+    """``template``, ``lines``, ``example`` (one raw line)."""
     tagged = log.select(template_of(F.col("message")).alias("template"), "message")
     return tagged.groupBy("template").agg(
         F.count(F.lit(1)).alias("lines"), F.min("message").alias("example")

@@ -181,7 +181,7 @@ def client_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_template_mining(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return templates.mine_templates(_log(spark, tables_dir))
+    return templates.mine_templates(R.first_deliveries(_log(spark, tables_dir)))
 
 
 def archive_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,13 +2,13 @@
 computed from the same requests (DuckDB for the request set, Python on top)."""
 
 import datetime
+import ipaddress
 import math
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from quarry.functions.ipaddr import canonical_address
 from quarry.plans import access_log as A
 from tests.compare import duck
 from tests.conftest import data_dir
@@ -150,6 +150,16 @@ def test_request_transition_rank(spark, reqs):
         assert abs(got[node] - r[idx[node]]) < 1e-7
 
 
+def canonical_address(text):
+    """The standard library's text of an address, which reads no octets with leading zeros."""
+    head, colon, tail = text.rpartition(":")
+    if "." in tail:
+        tail = ".".join(str(int(octet)) for octet in tail.split("."))
+    address = ipaddress.ip_address(head + colon + tail)
+    address = getattr(address, "ipv4_mapped", None) or address
+    return address.compressed, f"ipv{address.version}"
+
+
 def test_client_address_canonical(spark, reqs):
     d, rows, _ = reqs
     req = Counter()
