@@ -5,7 +5,7 @@ read are never seen.  This source keeps, as its offset, the size of every file
 under a root, which the driver learns by listing them.  A line belongs to the
 byte range that holds its line feed, so a half-written last line is held back
 until its end arrives, in whichever batch that is.  Ranges larger than
-``maxBytesPerPartition`` are split and read in parallel.
+``maxBytesPerPartition`` are split and read in parallel; short ones are read together.
 
 On a local or mounted root a file is known by its file number, which a rename
 keeps.  So a log that rotation renamed is read on from where it was left, also
@@ -35,7 +35,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -47,6 +47,7 @@ SCHEMA = StructType(
 )
 _BACK = 1 << 16
 _READ_BLOCK = 1 << 23
+_LEAST_PARTITION = 1 << 20
 # A number or a date after the live name, as in app.log.1 and app.log-20260302.
 ROTATED_SUFFIX = r"\.\d+|-\d{8}"
 
@@ -113,7 +114,7 @@ def fair_share(sizes: list[int], budget: int) -> int:
 
 
 @dataclass
-class ByteRange(InputPartition):
+class ByteRange:
     path: str
     number: int  # 0 where the filesystem has no file numbers
     live: str
@@ -121,6 +122,23 @@ class ByteRange(InputPartition):
     hi: int
 
 
+@dataclass
+class ByteRanges(InputPartition):
+    ranges: list[ByteRange]
+
+
+def packed(ranges: Iterable[ByteRange], least: int) -> list[ByteRanges]:
+    """Neighbouring ranges together, so that each partition but the last has ``least`` bytes."""
+    partitions, room = [], 0
+    for part in ranges:
+        if room <= 0:
+            partitions.append(ByteRanges([]))
+            room = least
+        partitions[-1].ranges.append(part)
+        room -= part.hi - part.lo
+    return partitions
+
+
 class LogTailStreamReader(DataSourceStreamReader):
     def __init__(self, options: dict):
         self.root = options["path"]
@@ -201,13 +219,18 @@ class LogTailStreamReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
         _, base = _filesystem(self.root)
-        return [
+        ranges = (
             ByteRange(base + rel, end["files"][rel][1], self._live(rel), at, min(stop, at + self.max_bytes))
             for rel, lo, stop in self._unread(start["files"], end["files"])
             for at in range(lo, stop, self.max_bytes)
-        ]
+        )
+        return packed(ranges, min(self.max_bytes, _LEAST_PARTITION))
+
+    def read(self, partition: ByteRanges) -> Iterator[pa.RecordBatch]:
+        for part in partition.ranges:
+            yield from self._read_range(part)
 
-    def read(self, partition: ByteRange) -> Iterator[pa.RecordBatch]:
+    def _read_range(self, partition: ByteRange) -> Iterator[pa.RecordBatch]:
         filesystem, _ = _filesystem(self.root)
         with _open(filesystem, partition.path, partition.number) as handle:
             start = _line_start(handle, partition.lo)

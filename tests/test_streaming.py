@@ -149,6 +149,26 @@ def test_a_backlog_is_read_in_limited_batches(spark, workdir):
     assert got == sorted(["a 400", *(f"{name} {i}" for name, n in sizes.items() for i in range(n))])
 
 
+def test_one_query_reads_all_batches_of_a_backlog(spark, workdir, monkeypatch):
+    # Made-up log lines.
+    _append(f"{workdir}/logs/a.log", b"".join(b"line %d\n" % i for i in range(100)))
+    started, start = [], jobs.start_log_ingest
+    monkeypatch.setattr(jobs, "start_log_ingest", lambda *a, **k: started.append(start(*a, **k)) or started[-1])
+    assert jobs.ingest_backlog(spark, f"{workdir}/logs", f"{workdir}/sink", f"{workdir}/ckpt", max_bytes_per_batch=250) == 4
+    assert len(started) == 1 and not started[0].isActive
+    assert jobs.ingest_backlog(spark, f"{workdir}/logs", f"{workdir}/sink", f"{workdir}/ckpt", max_bytes_per_batch=250) == 0
+    assert spark.read.parquet(f"{workdir}/sink").count() == 100
+
+
+def test_short_ranges_are_read_together(workdir):
+    # Made-up log lines.
+    for i in range(100):
+        _append(f"{workdir}/logs/{i:02d}.log", b"line\n")
+    batch = LogTailStreamReader({"path": f"{workdir}/logs"})
+    (part,) = batch.partitions({"files": {}}, batch.latestOffset())
+    assert sum(rows.num_rows for rows in batch.read(part)) == 100
+
+
 def test_small_files_leave_their_share_to_large_ones():
     assert fair_share([5, 100, 100], 65) == 30
     assert fair_share([5, 7], 65) == 7
