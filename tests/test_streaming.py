@@ -79,6 +79,17 @@ def test_word_count_stream_equals_batch(spark, workdir):
     assert got == {"a": 3, "b": 2, "": 2, "c": 1, "z": 1, "deep": 1}
 
 
+def test_each_batch_of_a_word_count_stores_only_what_it_adds(spark, workdir):
+    watched, table, ckpt = f"{workdir}/in", f"{workdir}/t", f"{workdir}/c"
+    for i, text in enumerate([b"a b a\n", b"a c\n"]):
+        _append(f"{watched}/{i}.txt", text)
+        jobs.start_word_count_stream(spark, watched, table, ckpt).awaitTermination()
+    stored = jobs.word_count_table(spark, table)
+    assert dict(stored.changes.read().collect()) == {"a": 1, "c": 1}
+    assert dict(stored.read().collect()) == {"a": 3, "b": 1, "c": 1}
+    assert not os.path.exists(f"{ckpt}/state")
+
+
 def test_snapshots_carry_the_minute_they_were_taken_in(spark, workdir):
     times = iter([datetime(2026, 3, 6, 9, 0, 59), datetime(2026, 3, 6, 12, 1, 5)])
     read = lambda s, minute: s.createDataFrame([(1,), (2,), (2,)], "ID int")
