@@ -42,19 +42,25 @@ def duration_regression(reqs: DataFrame, baseline_method: str = "GET") -> DataFr
 
 def client_profiles(reqs: DataFrame) -> DataFrame:
     """Traffic profile per client: volume, breadth, rhythm and payload."""
-    per_minute = reqs.where(F.col("event_time").isNotNull()).groupBy(
-        "clientIP", F.date_trunc("minute", "event_time").alias("minute")
-    ).agg(F.count(F.lit(1)).alias("c"))
+    traits = reqs.select(
+        "clientIP", "req_path", F.date_trunc("minute", "event_time").alias("minute"), "duration_num",
+        F.when(F.col("method").isin("GET", "get", "HEAD"), 0.0).otherwise(1.0).alias("write"),
+        F.col("request").contains("?").cast("double").alias("query"),
+        F.col("req_path").startswith("/api/").cast("double").alias("api"),
+        F.log1p(F.greatest("bytes_num", F.lit(0.0))).alias("log_bytes"),
+    )
+    traits = staged(traits, "request-traits")
+    per_minute = traits.where(F.col("minute").isNotNull()).groupBy("clientIP", "minute").agg(F.count(F.lit(1)).alias("c"))
     rhythm = per_minute.groupBy("clientIP").agg(
         F.avg("c").alias("per_active_minute"), F.max("c").alias("peak_minute")
     )
-    base = reqs.groupBy("clientIP").agg(
+    base = traits.groupBy("clientIP").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("req_path").alias("paths"),
-        F.avg(F.when(F.col("method").isin("GET", "get", "HEAD"), 0.0).otherwise(1.0)).alias("write_share"),
-        F.avg(F.col("request").contains("?").cast("double")).alias("query_share"),
-        F.avg(F.col("req_path").startswith("/api/").cast("double")).alias("api_share"),
-        F.avg(F.log1p(F.greatest("bytes_num", F.lit(0.0)))).alias("log_bytes"),
+        F.avg("write").alias("write_share"),
+        F.avg("query").alias("query_share"),
+        F.avg("api").alias("api_share"),
+        F.avg("log_bytes").alias("log_bytes"),
         F.avg("duration_num").alias("mean_duration"),
     )
     prof = base.join(rhythm, "clientIP", "left").fillna(0.0, ["per_active_minute", "peak_minute"])
@@ -68,8 +74,10 @@ def client_profiles(reqs: DataFrame) -> DataFrame:
 
 
 def client_clusters(reqs: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
-    """K-means over standardized client profiles; one row per client."""
-    prof = client_profiles(reqs)
+    """K-means over standardized client profiles; one row per client.
+
+    The profiles are stored once, since scaling and clustering read them many times."""
+    prof = staged(client_profiles(reqs), "client-profiles")
     feats = ["log_requests", "path_breadth", "write_share", "query_share", "api_share", "log_bytes",
              "mean_duration", "log_peak"]
     vec = VectorAssembler(inputCols=feats, outputCol="raw", handleInvalid="keep").transform(prof.fillna(0.0, feats))

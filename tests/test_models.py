@@ -43,3 +43,12 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-8
     for x in nodes:
         assert abs(got[x] - r[idx[x]]) < 1e-8
+
+
+def test_clusters_are_fitted_on_stored_profiles(spark):
+    # Made-up requests of twelve clients.
+    rows = [(f"10.0.0.{i % 12}", "GET", f"/p{i % (1 + i % 12)}", float(i), 0.1 * (i % 12), 60 * i) for i in range(240)]
+    reqs = spark.createDataFrame(rows, "clientIP string, method string, request string, bytes_num double, duration_num double, s long")
+    got = models.client_clusters(reqs.selectExpr("*", "request as req_path", "timestamp_seconds(s) as event_time"))
+    assert {r.clientIP: r.requests for r in got.collect()} == {f"10.0.0.{i}": 20 for i in range(12)}
+    assert got.inputFiles() and all("/client-profiles-" in f for f in got.inputFiles())
