@@ -6,8 +6,10 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from quarry.operators import passages
 from quarry.operators.passages import shared_passages
 from quarry.operators.reconcile import differing_ranges
+from quarry.session import staged
 
 
 def slow_passages(files, length):
@@ -59,3 +61,12 @@ def test_only_ranges_with_differences_are_found(spark):
     assert found(left, moved) == {0}
     # A number that occurs twice is always looked at.
     assert found(left.union(left.where("id = 9")), left.union(left.where("id = 9"))) == {0}
+
+
+def test_hashes_of_passages_are_not_stored_by_text(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(passages, "staged", lambda df, purpose: stored.append(df.dtypes) or staged(df, purpose))
+    files = [("/a", "one two three four five"), ("/b", "zero one two three four")]
+    got = passages.shared_passages(spark.createDataFrame(files, "path string, text string"), 4)
+    assert {tuple(r) for r in got.collect()} == {("/a", 1, 4, "/b"), ("/b", 2, 5, "/a")}
+    assert stored and not any(kind.startswith("array") for columns in stored for _, kind in columns)
