@@ -1,7 +1,7 @@
 """Approximate aggregates with stated error bounds.
 
-* distinct counts: HyperLogLog sketches built per group and merged by Spark
-  (``hll_sketch_agg``), with a grand-total row from the same rollup;
+* distinct counts: HyperLogLog++ registers kept per group and merged by Spark
+  (``approx_count_distinct``), with a grand-total row from the same rollup;
 * percentiles: Greenwald-Khanna summaries (``percentile_approx``), mergeable
   across partitions, rank error 1/accuracy;
 * heavy hitters: a Misra-Gries summary of at most ``k`` counters per
@@ -22,15 +22,14 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from quarry.session import staged
 
-HLL_LG_K = 14  # 2^14 registers: about 0.8% relative standard error
+DISTINCT_ERROR = 0.01  # relative standard error
 
 
 def distinct_rollup(df: DataFrame, group: str, item: str, count_rows: bool = False) -> DataFrame:
     """Estimated distinct ``item`` per ``group`` plus a grand-total row whose
     ``group`` is NULL (``group`` must hold no NULL itself)."""
-    # sketches leave empty strings out, so every item gets a first character
-    marked = F.concat(F.lit("="), F.col(item))
-    aggs = [F.hll_sketch_estimate(F.hll_sketch_agg(marked, HLL_LG_K)).alias("est")]
+    # registers have a fixed size, so each task merges any number of groups before the shuffle without sorting its rows
+    aggs = [F.approx_count_distinct(item, DISTINCT_ERROR).alias("est")]
     if count_rows:
         aggs.insert(0, F.count(F.lit(1)).alias("requests"))
     return df.rollup(group).agg(*aggs)

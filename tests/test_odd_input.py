@@ -35,6 +35,16 @@ def test_empty_tokens_are_counted_as_distinct(spark):
     assert got == {"a": 1, "b": 2, None: 2}
 
 
+def test_distinct_counts_of_many_groups_do_not_sort_rows(spark):
+    rows = spark.range(60000).selectExpr("cast(id % 300 as string) as path", "cast(id % 7000 as string) as word")
+    exact = {r.path: r.n for r in rows.groupBy("path").agg(F.count_distinct("word").alias("n")).collect()} | {None: 7000}
+    counts = sketches.distinct_rollup(rows, "path", "word")
+    got = {r.path: r.est for r in counts.collect()}
+    assert got.keys() == exact.keys() and all(abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
 def test_words_in_like_company_have_like_vectors(spark):
     lines = [f"the {w} sleeps on mats" for w in ("cat", "dog")] * 8 + ["buy gold rings at noon today"] * 8 + ["alone"] * 5
     table = spark.createDataFrame([(x,) for x in lines], "value string")
