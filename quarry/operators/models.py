@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
@@ -89,31 +93,45 @@ def client_clusters(reqs: DataFrame, k: int = 3, seed: int = 7) -> DataFrame:
     )
 
 
+def _neighbour_sums(size: int, window: int):
+    """For each batch of lines its words, how often they occur, and the signed marks of their neighbours summed by slot."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("words").flatten().dictionary_encode()
+            codes, n_words = words.indices.to_numpy().astype(np.int64), len(words.dictionary)
+            marks = batch.column("marks").flatten().to_numpy()
+            line = np.repeat(np.arange(batch.num_rows), batch.column("words").value_lengths().to_numpy())
+            slot, sign = marks % size, 1 - 2 * (marks >> 62 & 1)
+            sums = np.zeros(n_words * size)
+            for k in range(1, window + 1):
+                first = np.flatnonzero(line[k:] == line[:-k])
+                for word, near in ((first, first + k), (first + k, first)):
+                    sums += np.bincount(codes[word] * size + slot[near], sign[near], len(sums))
+            columns = sums.astype(np.int64).reshape(n_words, size).T
+            counts = np.bincount(codes, minlength=n_words)
+            yield pa.record_batch(
+                [words.dictionary, pa.array(counts), *map(pa.array, columns)], ["word", "n", *(f"s{i}" for i in range(size))]
+            )
+
+    return run
+
+
 def word_vectors(lines: DataFrame, size: int = 32, min_count: int = 5, window: int = 5) -> DataFrame:
     """A unit vector for each word that occurs at least ``min_count`` times.
 
     Every word has a fixed slot and sign by its hash, and a word's vector sums
     those of its neighbours: words used in like company point the same way.
-    The sums are one aggregation, so neither vocabulary nor lines are limited.
+    Tasks sum batches of lines, and one aggregation sums these, so neither
+    vocabulary nor lines are limited.
     A word that never has a neighbour has zeros.
     """
     tokens = F.filter(T.split_words(F.col("value")), lambda w: w != "")
-    sentences = lines.select(tokens.alias("t"), F.size(tokens).alias("n"))
-
-    def apart(k: int):
-        """Pairs of words ``k`` places from each other; none in short lines."""
-        length = F.greatest(F.col("n") - k, F.lit(0))
-        return F.arrays_zip(F.slice("t", 1, length).alias("a"), F.slice("t", k + 1, length).alias("b"))
-
-    pairs = sentences.select(F.explode(F.concat(*map(apart, range(1, window + 1)))).alias("p")).select("p.a", "p.b")
-    both = pairs.union(pairs.select("b", "a")).toDF("word", "near")
-    mark = F.xxhash64("near")
-    sums = both.groupBy("word", F.pmod(mark, F.lit(size)).alias("slot")).agg(
-        F.sum(F.when(F.shiftright(mark, 62) % 2 == 0, 1.0).otherwise(-1.0)).alias("sum")
-    )
-    slots = sums.groupBy("word").agg(F.map_from_entries(F.collect_list(F.struct("slot", "sum"))).alias("slots"))
-    counts = sentences.select(F.explode("t").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    raw = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.col("slots")[i.cast("bigint")], F.lit(0.0)))
-    known = counts.where(F.col("n") >= min_count).join(slots, "word", "left").select("word", raw.alias("raw"))
+    sentences = lines.select(tokens.alias("words")).where(F.size("words") > 0)
+    marked = sentences.select("words", F.transform("words", lambda w: F.xxhash64(w)).alias("marks"))
+    slots = [f"s{i}" for i in range(size)]
+    partial = marked.mapInArrow(_neighbour_sums(size, window), ", ".join(["word string", "n long", *(f"{s} long" for s in slots)]))
+    sums = partial.groupBy("word").agg(F.sum("n").alias("n"), *(F.sum(s).alias(s) for s in slots))
+    known = sums.where(F.col("n") >= min_count).select("word", F.array(*(F.col(s).cast("double") for s in slots)).alias("raw"))
     length = F.sqrt(F.aggregate("raw", F.lit(0.0), lambda total, x: total + x * x))
     return known.select("word", F.transform("raw", lambda x: F.when(length > 0, x / length).otherwise(0.0)).alias("vector"))

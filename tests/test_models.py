@@ -52,3 +52,20 @@ def test_clusters_are_fitted_on_stored_profiles(spark):
     got = models.client_clusters(reqs.selectExpr("*", "request as req_path", "timestamp_seconds(s) as event_time"))
     assert {r.clientIP: r.requests for r in got.collect()} == {f"10.0.0.{i}": 20 for i in range(12)}
     assert got.inputFiles() and all("/client-profiles-" in f for f in got.inputFiles())
+
+
+def test_word_vectors_sum_marks_of_neighbours(spark):
+    lines = ["a b c a", "b", "c  a b"] * 2
+    rows = models.word_vectors(spark.createDataFrame([(x,) for x in lines], "value string"), size=4, min_count=4, window=2)
+    marks = {w: spark.range(1).selectExpr(f"xxhash64('{w}')").first()[0] for w in "abc"}
+    want = {w: np.zeros(4) for w in "abc"}
+    for words in map(str.split, lines):
+        for i, w in enumerate(words):
+            for near in words[max(0, i - 2) : i] + words[i + 1 : i + 3]:
+                want[w][marks[near] % 4] += 1 - 2 * (marks[near] >> 62 & 1)
+    got = {r.word: r.vector for r in rows.collect()}
+    assert got.keys() == want.keys()
+    for w, total in want.items():
+        assert np.allclose(got[w], total / (np.linalg.norm(total) or 1))
+    # pairs of neighbours are never rows
+    assert "Generate" not in rows._jdf.queryExecution().optimizedPlan().toString()
