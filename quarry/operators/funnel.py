@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.requests import ONE_MINUTE_US, timed
+from quarry.session import staged
 
 CLIENT = "clientIP"
 
@@ -41,6 +42,8 @@ def followed_steps(reqs: DataFrame, steps: dict[str, Column], minutes: int = 30)
         "path", "byte_offset", CLIENT, at.alias("at"), F.floor(at / ONE_MINUTE_US).alias("minute"),
         F.explode(F.array_compact(F.array(*(F.when(c, k) for k, c in enumerate(steps.values()))))).alias("step"),
     )
+    # Every look for a next step reads these rows twice, so they are stored: few requests belong to a step.
+    rows = staged(rows, "step-requests")
     # From the last step back: ends[k] is when step k is first reached from a request.
     ends = {k: F.when(F.col("step") == k, F.col("at")) for k in range(len(names))}
     rows = rows.select("*", *(end.alias(f"end_{k}") for k, end in ends.items()))

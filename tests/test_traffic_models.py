@@ -111,3 +111,11 @@ def test_stored_percentiles_of_any_span(spark, workdir):
                 rank = -(-q * n // 100)
                 below = sum(v < value for v in values)
                 assert value in values and below + 1 - slack <= rank <= below + values.count(value) + slack
+
+
+def test_steps_are_looked_up_in_stored_requests(spark):
+    rows = [("p", 0, "c", START, "in"), ("p", 1, "c", START + timedelta(minutes=1), "out"), ("p", 2, "c", START, "other")]
+    table = spark.createDataFrame(rows, "path string, byte_offset long, clientIP string, event_time timestamp, req_path string")
+    found = followed_steps(table, {s: F.col("req_path") == s for s in ("in", "out")})
+    assert found.count() == 1
+    assert found.inputFiles() and all("/step-requests-" in f for f in found.inputFiles())
