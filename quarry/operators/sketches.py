@@ -29,7 +29,9 @@ def distinct_rollup(df: DataFrame, group: str, item: str, count_rows: bool = Fal
     """Estimated distinct ``item`` per ``group`` plus a grand-total row whose
     ``group`` is NULL (``group`` must hold no NULL itself)."""
     # registers have a fixed size, so each task merges any number of groups before the shuffle without sorting its rows
-    aggs = [F.approx_count_distinct(item, DISTINCT_ERROR).alias("est")]
+    # two items may share a register, which shows in small groups, but hardly under two hashes
+    hashed = (F.col(item), F.concat(F.lit("="), F.col(item)))
+    aggs = [F.greatest(*(F.approx_count_distinct(x, DISTINCT_ERROR) for x in hashed)).alias("est")]
     if count_rows:
         aggs.insert(0, F.count(F.lit(1)).alias("requests"))
     return df.rollup(group).agg(*aggs)

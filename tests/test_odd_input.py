@@ -45,6 +45,11 @@ def test_distinct_counts_of_many_groups_do_not_sort_rows(spark):
     assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
 
 
+def test_distinct_counts_of_small_groups_are_exact(spark):
+    rows = spark.range(30000).selectExpr("cast(id % 2000 as string) as path", "cast(id as string) as word")
+    assert {r.est for r in sketches.distinct_rollup(rows, "path", "word").where("path is not null").collect()} == {15}
+
+
 def test_words_in_like_company_have_like_vectors(spark):
     lines = [f"the {w} sleeps on mats" for w in ("cat", "dog")] * 8 + ["buy gold rings at noon today"] * 8 + ["alone"] * 5
     table = spark.createDataFrame([(x,) for x in lines], "value string")
