@@ -18,7 +18,8 @@ def d(request):
 
 def test_log_templates_cover_every_delivery(spark, d):
     rows = A.log_template_mining(spark, d).collect()
-    total = pq.read_metadata(f"{d}/log_lines.parquet").num_rows
+    # a line delivered again is still one line
+    total = pq.read_table(f"{d}/log_lines.parquet", columns=["path", "byte_offset"]).group_by(["path", "byte_offset"]).aggregate([]).num_rows
     assert sum(r.lines for r in rows) == total
     assert len({r.template for r in rows}) == len(rows)
     # Lines that differ only in variable parts share a template.
