@@ -1,6 +1,7 @@
 """Column functions on small hand-built rows, odd ones included."""
 
 import gzip
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -102,6 +103,17 @@ def test_rendered_lines_parse_back(spark, fields):
     assert _parse(spark, lines) == [list(f) for f in fields]
 
 
+def test_address_search_passes_over_clock_times():
+    # Made-up lines.  The time must be refused without trying the address patterns on it.
+    time = "2026-03-02T00:00:03.491Z "
+    assert not [i for i in range(len(time)) if re.compile(f"{L.IPV6_AHEAD}|{L.IPV4_AHEAD}").match(time, i)]
+    plain = re.compile(L.expand(L.ACCESS_LOG)[0])
+    for address in ("10.1.2.3", "fd00::1", "::", "::ffff:10.0.0.1", "1:2:3:4:5:6:7.8.9.10", "a:b:c:d:e:f:1:2"):
+        for line in (f"{time}{address} GET /a?b=c 10 .5", f"x{address} GET /a 1 2", f"{address}, {address} GET /a 1 2"):
+            found = re.search(L.ACCESS_LOG_REGEX, line)
+            assert found and found.groups() == plain.search(line).groups()
+
+
 def test_event_time(spark):
     df = spark.createDataFrame(
         [("2026-03-03T14:10:07.537Z x",), ("2026-02-30T00:00:00.000Z x",), ("x 2026-03-03T14:10:07.537Z ",), ("2026-03-03T14:10:07.537Z",)],
